@@ -48,3 +48,14 @@ def archive_samples(queue: DataFrame, traffic: DataFrame, path: str) -> DataFram
     spark = queue.sparkSession
     written = spark.read.parquet(path)
     return archive_summary(written)
+
+
+# ---- reference SQL (DuckDB) ------------------------------------------------
+
+SAMPLE_ARCHIVE_SQL = """
+WITH d AS (SELECT DISTINCT feed, seq, pos, CAST(make_timestamp(timestamp) AS DATE) AS day FROM (
+        SELECT 'queue' AS feed, seq, timestamp, unnest(range(len(interface))) AS pos FROM queue_feed WHERE timestamp IS NOT NULL
+        UNION ALL
+        SELECT 'traffic' AS feed, seq, timestamp, unnest(range(len(interface))) AS pos FROM traffic_feed WHERE timestamp IS NOT NULL))
+SELECT day, feed, count(DISTINCT seq) AS n_records, count(*) AS n_entries FROM d GROUP BY day, feed
+"""

@@ -170,3 +170,83 @@ def interface_lookup(requests: DataFrame, interfaces: DataFrame) -> DataFrame:
     )
     cat = interfaces.select("interface", "deleted", F.col("link.speed").alias("speed"))
     return r.join(cat, "interface").select("request_id", "route", "interface", "deleted", "speed")
+
+
+# ---- reference SQL (DuckDB) ------------------------------------------------
+
+SQL_DEVICE_WINNERS_CTE = """
+dw AS (SELECT * FROM (
+         SELECT system.name AS device, seq, system,
+                row_number() OVER (PARTITION BY system.name ORDER BY seq DESC) AS rn
+         FROM (SELECT seq, timestamp, system FROM queue_feed
+               UNION ALL SELECT seq, timestamp, system FROM traffic_feed)
+         WHERE timestamp IS NULL AND system IS NOT NULL) WHERE rn = 1)
+"""
+
+SQL_INTERFACE_WINNERS_CTE = """
+iw AS (SELECT * FROM (
+         SELECT e.name AS interface, seq, pos, e,
+                row_number() OVER (PARTITION BY e.name ORDER BY seq DESC, pos DESC) AS rn
+         FROM (SELECT seq, unnest(interface) AS e, unnest(range(len(interface))) AS pos
+               FROM (SELECT seq, timestamp, system, interface FROM queue_feed
+                     UNION ALL SELECT seq, timestamp, system, interface FROM traffic_feed)
+               WHERE timestamp IS NULL AND system IS NULL)) WHERE rn = 1)
+"""
+
+DEVICE_LIST_SQL = """
+SELECT DISTINCT system.name AS device
+FROM (SELECT timestamp, system FROM queue_feed UNION ALL SELECT timestamp, system FROM traffic_feed)
+WHERE timestamp IS NULL AND system IS NOT NULL
+"""
+
+DEVICE_INTERFACES_SQL = f"""WITH {SQL_DEVICE_WINNERS_CTE}
+SELECT device, CAST(pos AS INTEGER) AS pos, port, device || ':' || port AS interface
+FROM (SELECT device, unnest(system.information.interface_list) AS port,
+             unnest(range(len(system.information.interface_list))) AS pos
+      FROM dw WHERE system.information IS NOT NULL)
+"""
+
+DEVICE_DETAIL_SQL = f"""WITH {SQL_DEVICE_WINNERS_CTE}
+SELECT device, system.deleted AS deleted,
+       system.information.boot_time AS boot_time, system.information.model_info AS model_info,
+       system.information.max_ports AS max_ports,
+       system.status.queue_status.status AS queue_status,
+       system.status.queue_status.poll_interval AS queue_poll_interval,
+       system.status.traffic_status.status AS traffic_status,
+       system.status.traffic_status.poll_interval AS traffic_poll_interval,
+       system.status.queue_status.lt_high AS lt_high, system.status.queue_status.lt_low AS lt_low
+FROM dw
+"""
+
+INTERFACE_DETAIL_SQL = f"""WITH {SQL_INTERFACE_WINNERS_CTE}
+SELECT interface, split_part(interface, ':', 1) AS device, e.deleted AS deleted,
+       e.information.snmp_index AS snmp_index, e.information."index" AS "index",
+       e.information.slot AS slot, e.information.port AS port,
+       e.information.media_type AS media_type, e.information.capability AS capability,
+       e.information.porttype AS porttype,
+       e.status.link.speed AS speed, e.status.link.duplex AS duplex, e.status.link.mtu AS mtu,
+       e.status.link.state AS state, e.status.link.auto_negotiation AS auto_negotiation
+FROM iw
+"""
+
+SPEED_HISTORY_SQL = """
+WITH v AS (SELECT DISTINCT seq, CAST(pos AS INTEGER) AS pos, e.name AS interface, e.status.link.speed AS speed
+           FROM (SELECT seq, unnest(interface) AS e, unnest(range(len(interface))) AS pos
+                 FROM queue_feed WHERE timestamp IS NULL AND system IS NULL))
+SELECT seq, pos, interface, speed,
+       lead(seq) OVER (PARTITION BY interface ORDER BY seq, pos) AS next_seq
+FROM v
+"""
+
+CLEAN_REQUEST_NAMES_SQL = """
+SELECT DISTINCT request_id, route, replace(device_name, '\\', '') AS device_name,
+       replace(interface_name, '\\', '') AS interface_name
+FROM route_requests
+"""
+
+INTERFACE_LOOKUP_SQL = f"""WITH {SQL_INTERFACE_WINNERS_CTE},
+r AS (SELECT DISTINCT request_id, route, replace(interface_name, '\\', '') AS interface
+      FROM route_requests WHERE interface_name IS NOT NULL)
+SELECT r.request_id, r.route, r.interface, iw.e.deleted AS deleted, iw.e.status.link.speed AS speed
+FROM r JOIN iw ON r.interface = iw.interface
+"""

@@ -50,7 +50,8 @@ def _doc(route: str, df: DataFrame, device: Column, interface: Column, doc: Colu
     )
 
 
-_NULL = F.lit(None).cast("string")
+def _null() -> Column:
+    return F.lit(None).cast("string")
 
 # Route -> (key of the transmit value, key of the receive value, snapshot
 # column pair, series column pair in the matching chart table).
@@ -84,14 +85,14 @@ def dashboard_documents(
     i = F.col("interface")
     d = F.col("device")
     parts = [
-        device_docs.select(F.lit("device").alias("route"), "device", _NULL.alias("interface"), "json"),
+        device_docs.select(F.lit("device").alias("route"), "device", _null().alias("interface"), "json"),
         interface_docs.select(F.lit("device/interface").alias("route"), F.substring_index("interface", ":", 1).alias("device"), "interface", "json"),
-        _doc("devices", devices.agg(F.sort_array(F.collect_list("device")).alias("l")), _NULL, _NULL, F.struct(F.col("l").alias("devices"))),
+        _doc("devices", devices.agg(F.sort_array(F.collect_list("device")).alias("l")), _null(), _null(), F.struct(F.col("l").alias("devices"))),
         _doc(
             "device/interfaces",
             device_ports.groupBy("device").agg(F.sort_array(F.collect_list(F.struct("pos", "interface"))).alias("l")),
             d,
-            _NULL,
+            _null(),
             F.struct(F.transform("l", lambda x: x["interface"]).alias("interfaces")),
         ),
         queue_docs.select(F.lit("device/interface/stats/queue").alias("route"), F.substring_index("interface", ":", 1).alias("device"), "interface", "json"),
@@ -106,8 +107,8 @@ def dashboard_documents(
         _doc(
             "device/stats/queue/topInterfaces",
             labels.agg(F.sort_array(F.collect_list(F.struct("entry_order", "label"))).alias("l")),
-            _NULL,
-            _NULL,
+            _null(),
+            _null(),
             F.struct(F.transform("l", lambda x: x["label"]).alias("topInterfaces")),
         ),
     ]

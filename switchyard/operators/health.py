@@ -12,6 +12,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ..functions.scalar import device_of, latency_us
+from .catalog import SQL_INTERFACE_WINNERS_CTE
+from .records import SQL_ERROR_SAMPLES_CTE, SQL_QUEUE_SAMPLES_CTE, sql_latency
 from .traffic import error_totals
 
 
@@ -61,3 +63,30 @@ def device_rollup(q: DataFrame, e: DataFrame) -> DataFrame:
         "total_tx_drops",
         "total_rx_drops",
     )
+
+
+# ---- reference SQL (DuckDB) ------------------------------------------------
+
+_SQL_PARTS = f"""WITH {SQL_QUEUE_SAMPLES_CTE}, {SQL_ERROR_SAMPLES_CTE}, {SQL_INTERFACE_WINNERS_CTE},
+qs AS (SELECT interface, max(queue_depth) AS max_depth, CAST(sum(queue_depth) // count(*) AS BIGINT) AS avg_depth,
+              count(*) AS n FROM q GROUP BY interface),
+et AS (SELECT interface, CAST(sum(rxcrcerr) AS BIGINT) AS total_rx_crc_errors,
+              CAST(sum(txdroppkt) AS BIGINT) AS total_tx_drops, CAST(sum(rxdroppkt) AS BIGINT) AS total_rx_drops
+       FROM er GROUP BY interface),
+cat AS (SELECT interface, e.status.link.speed AS speed, e.deleted AS deleted FROM iw)
+"""
+
+INTERFACE_HEALTH_SQL = f"""{_SQL_PARTS}
+SELECT split_part(interface, ':', 1) AS device, interface, speed, deleted, max_depth, avg_depth,
+       {sql_latency('max_depth', 'speed')} AS max_latency_us, total_rx_crc_errors, total_tx_drops, total_rx_drops
+FROM cat FULL JOIN qs USING (interface) FULL JOIN et USING (interface)"""
+
+DEVICE_ROLLUP_SQL = f"""{_SQL_PARTS},
+qd AS (SELECT split_part(interface, ':', 1) AS device, count(*) AS n_queue_interfaces,
+              CAST(sum(n) AS BIGINT) AS n_samples, max(max_depth) AS max_depth FROM qs GROUP BY 1),
+ed AS (SELECT split_part(interface, ':', 1) AS device, CAST(sum(total_rx_crc_errors) AS BIGINT) AS total_rx_crc_errors,
+              CAST(sum(total_tx_drops) AS BIGINT) AS total_tx_drops, CAST(sum(total_rx_drops) AS BIGINT) AS total_rx_drops
+       FROM et GROUP BY 1)
+SELECT device, CAST(coalesce(n_queue_interfaces, 0) AS BIGINT) AS n_queue_interfaces,
+       CAST(coalesce(n_samples, 0) AS BIGINT) AS n_samples, max_depth, total_rx_crc_errors, total_tx_drops, total_rx_drops
+FROM qd FULL JOIN ed USING (device)"""

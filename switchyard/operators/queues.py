@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from ..functions.scalar import device_of, latency_us, slot_start_micros, top_label, interval_micros
 from ..plans.ordered import asof_latest, running_total
+from .records import SQL_QUEUE_SAMPLES_CTE, SQL_VERSIONS_CTE, sql_latency
 
 
 def _by_arrival() -> F.Column:
@@ -230,3 +231,75 @@ def queue_stats_json(summary: DataFrame) -> DataFrame:
         F.col("avg_depth").alias("Average"),
     )
     return summary.select("interface", F.to_json(doc).alias("json"))
+
+
+# ---- reference SQL (DuckDB) ------------------------------------------------
+
+
+_SQL_STATS = f"""WITH {SQL_QUEUE_SAMPLES_CTE}, {SQL_VERSIONS_CTE},
+cur AS (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY interface ORDER BY seq DESC, pos DESC) AS rn
+                       FROM q) WHERE rn = 1),
+st AS (SELECT interface, max(queue_depth) AS max_depth, min(queue_depth) AS min_depth,
+              CAST(sum(queue_depth) // count(*) AS BIGINT) AS avg_depth, CAST(sum(queue_depth) AS BIGINT) AS sum_depth,
+              count(*) AS n
+       FROM q GROUP BY interface),
+v1 AS (SELECT interface, seq, arg_max(speed, pos) AS speed FROM v GROUP BY interface, seq)
+"""
+
+QUEUE_CURRENT_SQL = f"{_SQL_STATS} SELECT device, interface, queue_depth AS current_depth FROM cur"
+QUEUE_MAX_SQL = f"{_SQL_STATS} SELECT split_part(interface, ':', 1) AS device, interface, max_depth FROM st"
+QUEUE_MIN_SQL = f"{_SQL_STATS} SELECT split_part(interface, ':', 1) AS device, interface, min_depth FROM st"
+QUEUE_AVG_SQL = f"{_SQL_STATS} SELECT split_part(interface, ':', 1) AS device, interface, sum_depth, n, avg_depth FROM st"
+QUEUE_SUMMARY_SQL = f"""{_SQL_STATS}
+SELECT cur.device, st.interface, cur.queue_depth AS current_depth, max_depth, min_depth, avg_depth
+FROM st JOIN cur USING (interface)"""
+
+SAMPLE_LATENCY_SQL = f"""{_SQL_STATS}
+SELECT q.seq, q.pos, q.ts, q.interface, q.queue_depth, v1.speed,
+       {sql_latency('q.queue_depth', 'v1.speed')} AS latency_us
+FROM q ASOF LEFT JOIN v1 ON q.interface = v1.interface AND q.seq > v1.seq"""
+
+LATENCY_SUMMARY_SQL = f"""{_SQL_STATS},
+cs AS (SELECT cur.interface, cur.queue_depth, v1.speed
+       FROM cur ASOF LEFT JOIN v1 ON cur.interface = v1.interface AND cur.seq > v1.seq)
+SELECT split_part(st.interface, ':', 1) AS device, st.interface,
+       {sql_latency('cs.queue_depth', 'cs.speed')} AS current_us,
+       {sql_latency('st.max_depth', 'ls.speed')} AS max_us,
+       {sql_latency('st.min_depth', 'ls.speed')} AS min_us,
+       {sql_latency('st.avg_depth', 'ls.speed')} AS avg_us
+FROM st JOIN cs USING (interface) LEFT JOIN ls USING (interface)"""
+
+_SQL_MAX_LATENCY = f"""{_SQL_STATS},
+ml AS (SELECT st.interface, st.max_depth, {sql_latency('st.max_depth', 'ls.speed')} AS latency_us
+       FROM st LEFT JOIN ls USING (interface))
+"""
+
+TOP_INTERFACES_SQL = f"""{_SQL_MAX_LATENCY}
+SELECT * FROM (SELECT CAST(row_number() OVER (ORDER BY max_depth DESC, interface ASC) AS INTEGER) AS rank,
+                      interface, max_depth, latency_us FROM ml) WHERE rank <= 3"""
+
+TOP_INTERFACES_BY_LATENCY_SQL = f"""{_SQL_MAX_LATENCY}
+SELECT * FROM (SELECT CAST(row_number() OVER (ORDER BY latency_us DESC NULLS LAST, interface ASC) AS INTEGER) AS rank,
+                      interface, max_depth, latency_us FROM ml) WHERE rank <= 3"""
+
+TOP_INTERFACES_PER_DEVICE_SQL = f"""{_SQL_MAX_LATENCY}
+SELECT * FROM (SELECT split_part(interface, ':', 1) AS device,
+                      CAST(row_number() OVER (PARTITION BY split_part(interface, ':', 1)
+                                              ORDER BY max_depth DESC, interface ASC) AS INTEGER) AS rank,
+                      interface, max_depth, latency_us FROM ml) WHERE rank <= 3"""
+
+TOP_HISTORY_SQL = f"""{_SQL_STATS},
+ps AS (SELECT interface, timestamp - (((timestamp % 1000000) + 1000000) % 1000000) AS slot,
+              max(queue_depth) AS slot_max FROM q GROUP BY 1, 2),
+run AS (SELECT interface, slot, max(slot_max) OVER (PARTITION BY interface ORDER BY slot
+               ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS run_max FROM ps),
+ent AS (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY slot ORDER BY run_max DESC, interface ASC) AS rk
+                       FROM run) WHERE rk <= 3),
+per AS (SELECT interface, min(slot) AS first_slot, arg_min(rk, slot) AS first_rank,
+               arg_max(run_max, slot) AS max_depth FROM ent GROUP BY interface)
+SELECT CAST(row_number() OVER (ORDER BY first_slot, first_rank) AS INTEGER) AS entry_order,
+       per.interface, per.max_depth, {sql_latency('per.max_depth', 'ls.speed')} AS latency_us
+FROM per LEFT JOIN ls USING (interface)"""
+
+METRIC_LINES_SQL = f"""{_SQL_STATS}
+SELECT 'Maximum status :' || interface || ': ' || CAST(max_depth AS VARCHAR) AS line FROM st"""

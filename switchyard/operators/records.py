@@ -198,3 +198,105 @@ def announcement_log(queue: DataFrame, traffic: DataFrame) -> DataFrame:
         "seq", "pos", F.lit(INTERFACE_KIND).alias("kind"), F.col("interface").alias("name"), "received_at"
     )
     return devices.unionByName(ifaces).distinct()
+
+
+# ---- reference SQL (DuckDB) ------------------------------------------------
+# Plain statements of what the record queries return, over the tables
+# registered as views under their own names. Shared fragments first.
+
+SQL_QUEUE_ENTRIES = """
+SELECT seq, pos, timestamp, make_timestamp(timestamp) AS ts,
+       split_part(e.name, ':', 1) AS device, e.name AS interface, e
+FROM (SELECT seq, timestamp, unnest(interface) AS e,
+             unnest(range(len(interface))) AS pos
+      FROM queue_feed WHERE timestamp IS NOT NULL)
+"""
+
+SQL_TRAFFIC_ENTRIES = SQL_QUEUE_ENTRIES.replace("queue_feed", "traffic_feed")
+
+SQL_QUEUE_SAMPLES_CTE = f"""
+q AS (SELECT DISTINCT seq, CAST(pos AS INTEGER) AS pos, timestamp, ts, device, interface,
+             coalesce(e.stats.queue_stats.queue_depth, 0) AS queue_depth
+      FROM ({SQL_QUEUE_ENTRIES}))
+"""
+
+SQL_TRAFFIC_SAMPLES_CTE = f"""
+t AS (SELECT DISTINCT seq, CAST(pos AS INTEGER) AS pos, timestamp, ts, device, interface,
+             e.stats.traffic_stats.txdroppkt AS txdroppkt,
+             coalesce(e.stats.traffic_stats.rxdroppkt, 0) AS rxdroppkt,
+             coalesce(e.stats.traffic_stats.txpps, 0) AS txpps,
+             coalesce(e.stats.traffic_stats.rxpps, 0) AS rxpps,
+             coalesce(e.stats.traffic_stats.txbps, 0) AS txbps,
+             coalesce(e.stats.traffic_stats.rxbps, 0) AS rxbps,
+             coalesce(e.stats.traffic_stats.txpkt, 0) AS txpkt,
+             coalesce(e.stats.traffic_stats.rxpkt, 0) AS rxpkt,
+             coalesce(e.stats.traffic_stats.rxcrcerr, 0) AS rxcrcerr
+      FROM ({SQL_TRAFFIC_ENTRIES})
+      WHERE e.stats.traffic_stats.txdroppkt IS NOT NULL)
+"""
+
+SQL_ERROR_SAMPLES_CTE = f"""
+er AS (SELECT DISTINCT seq, CAST(pos AS INTEGER) AS pos, timestamp, ts, device, interface,
+              e.stats.traffic_stats.rxcrcerr AS rxcrcerr,
+              coalesce(e.stats.traffic_stats.txdroppkt, 0) AS txdroppkt,
+              coalesce(e.stats.traffic_stats.rxdroppkt, 0) AS rxdroppkt
+       FROM ({SQL_TRAFFIC_ENTRIES})
+       WHERE e.stats.traffic_stats.rxcrcerr IS NOT NULL)
+"""
+
+SQL_VERSIONS_CTE = """
+v AS (SELECT seq, pos, e.name AS interface, e.status.link.speed AS speed
+      FROM (SELECT seq, unnest(interface) AS e, unnest(range(len(interface))) AS pos
+            FROM queue_feed WHERE timestamp IS NULL AND system IS NULL)),
+ls AS (SELECT interface, speed FROM (
+         SELECT interface, speed,
+                row_number() OVER (PARTITION BY interface ORDER BY seq DESC, pos DESC) AS rn
+         FROM v) WHERE rn = 1)
+"""
+
+
+def sql_latency(depth: str, speed: str) -> str:
+    """Reference SQL text of the delay formula."""
+    return (
+        f"CASE WHEN {speed} IS NULL OR {speed} = 0 THEN NULL "
+        f"ELSE CAST({depth} AS DOUBLE) * 8.0 * 1000000.0 / CAST({speed} AS DOUBLE) END"
+    )
+
+
+RECORD_KINDS_SQL = """
+SELECT DISTINCT seq, feed,
+       CASE WHEN timestamp IS NOT NULL THEN 'sample'
+            WHEN system IS NOT NULL THEN 'device' ELSE 'interface' END AS kind,
+       CAST(coalesce(len(interface), 0) AS INTEGER) AS n_interfaces
+FROM (SELECT *, 'queue' AS feed FROM queue_feed UNION ALL SELECT *, 'traffic' AS feed FROM traffic_feed)
+"""
+
+INTERFACE_ROWS_SQL = f"""
+SELECT DISTINCT seq, CAST(pos AS INTEGER) AS pos, ts, device, interface FROM (
+  {SQL_QUEUE_ENTRIES}
+  UNION ALL
+  {SQL_TRAFFIC_ENTRIES})
+"""
+
+QUEUE_SAMPLES_SQL = f"WITH {SQL_QUEUE_SAMPLES_CTE} SELECT seq, pos, ts, device, interface, queue_depth FROM q"
+
+TRAFFIC_SAMPLES_SQL = f"""WITH {SQL_TRAFFIC_SAMPLES_CTE}
+SELECT seq, pos, ts, device, interface, txdroppkt, rxdroppkt, txpps, rxpps, txbps, rxbps, txpkt, rxpkt, rxcrcerr FROM t"""
+
+ERROR_SAMPLES_SQL = f"""WITH {SQL_ERROR_SAMPLES_CTE}
+SELECT seq, pos, ts, device, interface, rxcrcerr, txdroppkt, rxdroppkt FROM er"""
+
+TRAFFIC_LONG_SQL = f"""WITH {SQL_TRAFFIC_SAMPLES_CTE}
+SELECT seq, pos, ts, interface, metric, value FROM t
+UNPIVOT (value FOR metric IN (txdroppkt, rxdroppkt, txpps, rxpps, txbps, rxbps, txpkt, rxpkt, rxcrcerr))"""
+
+ANNOUNCEMENT_LOG_SQL = """
+WITH r AS (SELECT seq, received_at, timestamp, system, interface FROM queue_feed
+           UNION ALL SELECT seq, received_at, timestamp, system, interface FROM traffic_feed)
+SELECT DISTINCT seq, CAST(NULL AS INTEGER) AS pos, 'device' AS kind, system.name AS name, received_at
+FROM r WHERE timestamp IS NULL AND system IS NOT NULL
+UNION ALL
+SELECT DISTINCT seq, CAST(pos AS INTEGER) AS pos, 'interface' AS kind, e.name AS name, received_at
+FROM (SELECT seq, received_at, unnest(interface) AS e, unnest(range(len(interface))) AS pos
+      FROM r WHERE timestamp IS NULL AND system IS NULL)
+"""

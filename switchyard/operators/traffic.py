@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from ..functions.scalar import interval_micros, slot_start_micros
 from ..schema import TRAFFIC_METRICS, TRAFFIC_SUM_NAMES
+from .records import SQL_ERROR_SAMPLES_CTE, SQL_TRAFFIC_SAMPLES_CTE
 
 
 def window_start(every: str) -> F.Column:
@@ -69,3 +70,29 @@ def traffic_snapshot(windows: DataFrame) -> DataFrame:
         F.max_by(F.struct("window_start", *TRAFFIC_SUM_NAMES), "window_start").alias("_w")
     )
     return latest.select("interface", *[F.col(f"_w.{c}").alias(c) for c in ["window_start", *TRAFFIC_SUM_NAMES]])
+
+
+# ---- reference SQL (DuckDB) ------------------------------------------------
+
+_SQL_WINDOWS = f"""WITH {SQL_TRAFFIC_SAMPLES_CTE},
+tw AS (SELECT make_timestamp(timestamp - (((timestamp % 5000000) + 5000000) % 5000000)) AS window_start, interface,
+              CAST(sum(txdroppkt) AS BIGINT) AS tx_drops, CAST(sum(rxdroppkt) AS BIGINT) AS rx_drops,
+              CAST(sum(txpps) AS BIGINT) AS tx_pps, CAST(sum(rxpps) AS BIGINT) AS rx_pps,
+              CAST(sum(txbps) AS BIGINT) AS tx_bps, CAST(sum(rxbps) AS BIGINT) AS rx_bps,
+              CAST(sum(txpkt) AS BIGINT) AS tx_packets, CAST(sum(rxpkt) AS BIGINT) AS rx_packets,
+              CAST(sum(rxcrcerr) AS BIGINT) AS rx_crc_errors
+       FROM t GROUP BY 1, 2)
+"""
+
+TRAFFIC_WINDOW_SUMS_SQL = f"{_SQL_WINDOWS} SELECT * FROM tw"
+
+TX_DROP_WINDOWS_SQL = f"{_SQL_WINDOWS} SELECT window_start, interface, tx_drops FROM tw"
+
+TRAFFIC_SNAPSHOT_SQL = f"""{_SQL_WINDOWS}
+SELECT interface, window_start, tx_drops, rx_drops, tx_pps, rx_pps, tx_bps, rx_bps, tx_packets, rx_packets, rx_crc_errors
+FROM (SELECT *, row_number() OVER (PARTITION BY interface ORDER BY window_start DESC) AS rn FROM tw) WHERE rn = 1"""
+
+ERROR_TOTALS_SQL = f"""WITH {SQL_ERROR_SAMPLES_CTE}
+SELECT interface, CAST(sum(rxcrcerr) AS BIGINT) AS total_rx_crc_errors,
+       CAST(sum(txdroppkt) AS BIGINT) AS total_tx_drops, CAST(sum(rxdroppkt) AS BIGINT) AS total_rx_drops
+FROM er GROUP BY interface"""
