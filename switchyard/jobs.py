@@ -304,3 +304,37 @@ def sample_archive(spark: SparkSession, d: str) -> DataFrame:
     """Archives both feeds' sample entries by day and returns entry counts per day and feed."""
     path = run_folder(spark, "sample_archive")
     return archive_samples(_qf(spark, d), _tf(spark, d), path)
+
+
+# ---- capture files -------------------------------------------------------
+
+
+def capture_ingest(spark: SparkSession, d: str) -> DataFrame:
+    """Decodes every capture file once, writes the frame table and the records table, returns frames.
+
+    The frame table (every frame, errors included) is written first; the
+    records table in the feed schema and the returned per-frame result are
+    both read from it, so the files are decoded once.
+    """
+    from .sources import capture as CAP
+
+    path = run_folder(spark, "capture_ingest")
+    listing = feeds.capture_files(spark, d)
+    CAP.decode_frames(listing).write.parquet(f"{path}/frames")
+    frames = spark.read.parquet(f"{path}/frames")
+    CAP.records_table(frames, listing.select("path", "modification_time")).write.parquet(f"{path}/records")
+    return CAP.frame_results(frames)
+
+
+def capture_error_report(spark: SparkSession, d: str) -> DataFrame:
+    from .sources import capture as CAP
+
+    listing = feeds.capture_files(spark, d)
+    return CAP.error_report(CAP.decode_frames(listing), listing)
+
+
+def capture_queue_summary(spark: SparkSession, d: str) -> DataFrame:
+    from .sources import capture as CAP
+
+    listing = feeds.capture_files(spark, d).where(F.col("path").contains("/captures/queue/"))
+    return CAP.queue_summary_from_frames(CAP.decode_frames(listing))
