@@ -322,7 +322,7 @@ def capture_ingest(spark: SparkSession, d: str) -> DataFrame:
     listing = feeds.capture_files(spark, d)
     CAP.decode_frames(listing).write.parquet(f"{path}/frames")
     frames = spark.read.parquet(f"{path}/frames")
-    CAP.records_table(frames, listing.select("path", "modification_time")).write.parquet(f"{path}/records")
+    CAP.records_table(frames).write.parquet(f"{path}/records")
     return CAP.frame_results(frames)
 
 

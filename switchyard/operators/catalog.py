@@ -35,12 +35,17 @@ def device_catalog(*feeds: DataFrame) -> DataFrame:
         .groupBy(F.col("system.name").alias("device"))
         .agg(F.max_by(F.struct("seq", "system"), "seq").alias("_w"))
     )
-    return latest.select(
+    return device_columns(latest.select("device", "_w.seq", "_w.system"))
+
+
+def device_columns(winners: DataFrame) -> DataFrame:
+    """Catalog columns from winning device messages ``device, seq, system``."""
+    return winners.select(
         "device",
-        F.col("_w.seq").alias("seq"),
-        F.col("_w.system.deleted").alias("deleted"),
-        F.col("_w.system.information").alias("information"),
-        F.col("_w.system.status").alias("status"),
+        "seq",
+        F.col("system.deleted").alias("deleted"),
+        F.col("system.information").alias("information"),
+        F.col("system.status").alias("status"),
     )
 
 
@@ -70,7 +75,11 @@ def interface_catalog(*feeds: DataFrame) -> DataFrame:
     split into ``rx_stats`` and ``tx_stats`` with their timestamp as
     ``traffic_ts``. Each is NULL where the message is absent.
     """
-    w = latest_interface_entries(*feeds)
+    return interface_columns(latest_interface_entries(*feeds))
+
+
+def interface_columns(w: DataFrame) -> DataFrame:
+    """Catalog columns from winning interface entries ``interface, seq, e``."""
     e = F.col(ENTRY)
     qs = e["stats"]["queue_stats"]
     ts_ = e["stats"]["traffic_stats"]
