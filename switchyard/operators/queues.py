@@ -24,9 +24,31 @@ def _by_arrival() -> F.Column:
     return F.struct("seq", "pos")
 
 
+_POS_SPAN = 1 << 31
+
+
+def arrival_key() -> F.Column:
+    """``(seq, pos)`` as one exact decimal that sorts the same way.
+
+    A primitive ordering key lets ``max_by`` run in a hash aggregate with
+    map-side partial aggregation, instead of a sort of every input row.
+    """
+    return (F.col("seq").cast("decimal(38,0)") * F.lit(_POS_SPAN).cast("decimal(38,0)") + F.col("pos")).cast(
+        "decimal(38,0)"
+    )
+
+
+def _key_seq(key: F.Column) -> F.Column:
+    return F.floor(key / F.lit(_POS_SPAN)).cast("long")
+
+
+def _key_pos(key: F.Column) -> F.Column:
+    return F.pmod(key, F.lit(_POS_SPAN).cast("decimal(38,0)")).cast("int")
+
+
 def queue_current(q: DataFrame) -> DataFrame:
     """Depth of the most recently received sample per interface."""
-    return q.groupBy("interface").agg(F.max_by("queue_depth", _by_arrival()).alias("current_depth")).select(
+    return q.groupBy("interface").agg(F.max_by("queue_depth", arrival_key()).alias("current_depth")).select(
         device_of("interface").alias("device"), "interface", "current_depth"
     )
 
@@ -68,7 +90,7 @@ def queue_summary(q: DataFrame) -> DataFrame:
     return (
         q.groupBy("interface")
         .agg(
-            F.max_by("queue_depth", _by_arrival()).alias("current_depth"),
+            F.max_by("queue_depth", arrival_key()).alias("current_depth"),
             F.max("queue_depth").alias("max_depth"),
             F.min("queue_depth").alias("min_depth"),
             F.sum("queue_depth").alias("_sum"),
@@ -118,16 +140,19 @@ def latency_summary(q: DataFrame, versions: DataFrame) -> DataFrame:
     arrived; the other three at the interface's latest speed.
     """
     stats = q.groupBy("interface").agg(
-        F.max_by(F.struct("seq", "pos", "queue_depth"), _by_arrival()).alias("_cur"),
+        F.max(arrival_key()).alias("_key"),
+        F.max_by("queue_depth", arrival_key()).alias("current_depth"),
         F.max("queue_depth").alias("max_depth"),
         F.min("queue_depth").alias("min_depth"),
         F.expr("sum(queue_depth) div count(1)").alias("avg_depth"),
     )
-    cur = stats.select("interface", "_cur.seq", "_cur.pos", F.col("_cur.queue_depth").alias("current_depth"))
+    cur = stats.select(
+        "interface", _key_seq(F.col("_key")).alias("seq"), _key_pos(F.col("_key")).alias("pos"), "current_depth"
+    )
     cur = with_speed_asof(cur, versions).withColumnRenamed("speed", "current_speed").drop("seq", "pos")
     latest = latest_speeds(versions)
     return (
-        stats.drop("_cur")
+        stats.drop("_key", "current_depth")
         .join(cur, "interface")
         .join(latest, "interface", "left")
         .select(
