@@ -338,3 +338,11 @@ def capture_queue_summary(spark: SparkSession, d: str) -> DataFrame:
 
     listing = feeds.capture_files(spark, d).where(F.col("path").contains("/captures/queue/"))
     return CAP.queue_summary_from_frames(CAP.decode_frames(listing))
+
+
+def request_responses(spark: SparkSession, d: str) -> DataFrame:
+    """Every logged request answered with its route's document as of the request time."""
+    from .operators import responses as RS
+
+    versions = RS.document_versions(_qf(spark, d), _tf(spark, d))
+    return RS.request_responses(feeds.route_requests(spark, d), versions)
