@@ -20,26 +20,27 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, functions as F
 
-from switchyard.llm.words import Texts, hash_spans
+from switchyard.llm.words import Texts, distinct, hash_spans
 
 ORDER = 5
 BITS = 12  # of a character's hash; five of them fit one 64-bit number
 FLOOR = 2e-7
+BLOCK = 12_000_000  # bytes of text whose distinct words are scored together
 
 
 @dataclass
 class Vocabulary:
-    """The distinct words of some texts: n-grams of all their characters, and which word each token is."""
+    """The distinct words of some texts and the distinct n-grams of their characters."""
 
     grams: np.ndarray
-    word: np.ndarray  # of each n-gram
+    gram: np.ndarray  # of each character of the words
+    word: np.ndarray  # of each character
     token: np.ndarray  # of each word in the texts
     size: int
 
 
-def vocabulary(texts: Texts, start: np.ndarray, end: np.ndarray) -> Vocabulary:
-    hashes = hash_spans(texts.data, start, end)
-    _, first, token = np.unique(hashes, return_index=True, return_inverse=True)
+def vocabulary(texts: Texts, start: np.ndarray, end: np.ndarray, hashes: np.ndarray) -> Vocabulary:
+    _, first, token = distinct(hashes)
     begin, length = start[first], end[first] - start[first]
     # The words' bytes with a space after each, as one string of code points.
     stop = np.cumsum(length + 1)
@@ -59,20 +60,20 @@ def vocabulary(texts: Texts, start: np.ndarray, end: np.ndarray) -> Vocabulary:
         earlier = np.concatenate([np.ones(back, np.uint64), code[:-back]])[: len(code)]
         earlier = np.where(place >= back, earlier, (place == back - 1).astype(np.uint64))
         grams |= earlier << np.uint64(BITS * back)
-    return Vocabulary(grams, word, token, len(first))
+    grams, _, gram = distinct(grams)
+    return Vocabulary(grams, gram, word, token, len(first))
 
 
 def gram_rows(texts: Texts, start: np.ndarray, end: np.ndarray, text: np.ndarray, language: np.ndarray) -> Iterator[pa.RecordBatch]:
     """(language, gram, n) for the given words; ``language`` names each text's language."""
-    for name in np.unique(language):
-        use = language[text] == name
+    hashes = hash_spans(texts.data, start, end)
+    for name in sorted(set(language)):
+        use = (language == name)[text]
         if not use.any():
             continue
-        v = vocabulary(texts, start[use], end[use])
-        weight = np.bincount(v.token, minlength=v.size)[v.word]
-        gram, where = np.unique(v.grams, return_inverse=True)
-        n = np.bincount(where, weight).astype(np.int64)
-        yield pa.record_batch([pa.array([name] * len(gram)), pa.array(gram.view(np.int64)), pa.array(n)], ["language", "gram", "n"])
+        v = vocabulary(texts, start[use], end[use], hashes[use])
+        n = np.bincount(v.gram, np.bincount(v.token, minlength=v.size)[v.word]).astype(np.int64)
+        yield pa.record_batch([pa.array([name] * len(n)), pa.array(v.grams.view(np.int64)), pa.array(n)], ["language", "gram", "n"])
 
 
 def _discounts(n: np.ndarray, modified: bool) -> np.ndarray:
@@ -145,6 +146,6 @@ def fit(grams: DataFrame, floor: float = FLOOR, modified: bool = True) -> dict[s
 def cross_entropy(v: Vocabulary, text: np.ndarray, n_texts: int, model: Model) -> np.ndarray:
     """Mean negative log probability of a character, for each text; 0 without words."""
     size = np.bincount(v.word, minlength=v.size)
-    word = np.bincount(v.word, model.log_probability(v.grams), v.size)
+    word = np.bincount(v.word, model.log_probability(v.grams)[v.gram], v.size)
     total = np.bincount(text, size[v.token], n_texts)
     return -np.bincount(text, word[v.token], n_texts) / np.maximum(total, 1)

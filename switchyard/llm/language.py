@@ -16,7 +16,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, functions as F
 
 from switchyard.llm import kneser_ney as kn
-from switchyard.llm.words import text_blocks
+from switchyard.llm.words import hash_spans, text_blocks
 
 UNDETERMINED = "und"
 SHARPNESS = 8.0  # turns a difference in nats per character into a probability
@@ -25,7 +25,7 @@ SHARPNESS = 8.0  # turns a difference in nats per character into a probability
 def _grams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         language = np.array(batch.column("lang").to_pylist(), object)
-        for i, j, texts in text_blocks(batch.column("text")):
+        for i, j, texts in text_blocks(batch.column("text"), kn.BLOCK):
             yield from kn.gram_rows(texts, *texts.words(), language[i:j])
 
 
@@ -34,11 +34,11 @@ def _predict(models):
         names = list(models.value)
         for batch in batches:
             letters = pc.fill_null(pc.match_substring_regex(batch.column("text"), r"\p{L}"), False).to_numpy(zero_copy_only=False)
-            for i, j, texts in text_blocks(batch.column("text")):
+            for i, j, texts in text_blocks(batch.column("text"), kn.BLOCK):
                 start, end, text = texts.words()
                 entropy = np.zeros((max(1, len(names)), j - i))
                 if len(start):
-                    v = kn.vocabulary(texts, start, end)
+                    v = kn.vocabulary(texts, start, end, hash_spans(texts.data, start, end))
                     for row, name in enumerate(names):
                         entropy[row] = kn.cross_entropy(v, text, j - i, models.value[name])
                 best = entropy.argmin(0)

@@ -5,7 +5,7 @@ large sets enter inverted lists (see ``set_keys``), so that similar texts meet
 under a common key without any pair being made. Texts that meet, directly or
 through others, form a cluster; each cluster's texts go to one task, which
 counts the exact overlap of every two by scanning the shingles' inverted lists.
-Only clusters hold pairs, and only one link per joined text leaves a task.
+Only tasks see pairs; what leaves them is one row per joined text.
 """
 
 from __future__ import annotations
@@ -69,11 +69,13 @@ def _meeting_keys(docs: DataFrame, width: int, percent: int, lower: bool) -> Dat
 
 
 def _links(elements: np.ndarray, owner: np.ndarray, size: np.ndarray, percent: int, part: np.ndarray | None) -> list[tuple[int, int]]:
-    """Links that join the sets as all their similar pairs would, by scanning inverted lists.
+    """(set, first set of its group) for all groups of two and more that similar pairs join.
+
+    The pairs are found by scanning inverted lists.
 
     With ``part`` given, only pairs of sets from different parts are compared.
     """
-    root = np.arange(len(size))
+    root = np.arange(len(size))  # sets are sorted by id, so a root is the smallest id of its group
 
     def find(x: int) -> int:
         while root[x] != x:
@@ -86,7 +88,6 @@ def _links(elements: np.ndarray, owner: np.ndarray, size: np.ndarray, percent: i
     holder, listed = owner[order], np.bincount(token)
     begin = np.concatenate([[0], np.cumsum(listed)])
     first = np.concatenate([[0], np.cumsum(size)])
-    found = []
     for a in range(len(size)):
         mine = token[first[a] : first[a + 1]]
         shared = mine[listed[mine] > 1]
@@ -100,10 +101,8 @@ def _links(elements: np.ndarray, owner: np.ndarray, size: np.ndarray, percent: i
             near &= part[a + 1 :] != part[a]
         for b in np.flatnonzero(near & (common > 0)) + a + 1:
             x, y = find(a), find(int(b))
-            if x != y:
-                root[max(x, y)] = min(x, y)
-                found.append((a, int(b)))
-    return found
+            root[max(x, y)] = min(x, y)
+    return [(i, r) for i in range(len(size)) if (r := find(i)) != i]
 
 
 def _compare(width: int, percent: int, lower: bool):
@@ -143,7 +142,7 @@ def _compare(width: int, percent: int, lower: bool):
 
 
 def _comparison_groups(members: DataFrame) -> DataFrame:
-    """(doc_id, group, part): the texts of each cluster, in groups small enough for a task.
+    """(doc_id, group, part, blocks): the texts of each cluster, in groups small enough for a task.
 
     A cluster of more than ``CLUSTER_BLOCK`` texts is cut into blocks; each block
     is one group, and every two blocks are another, so all pairs are compared.
@@ -156,6 +155,7 @@ def _comparison_groups(members: DataFrame) -> DataFrame:
         F.col("id").alias("doc_id"),
         F.concat_ws("-", "component", F.least("part", "other"), F.greatest("part", "other")).alias("group"),
         "part",
+        "blocks",
     )
 
 
@@ -181,12 +181,15 @@ def near_copy_groups(docs: DataFrame, width: int = 5, percent: int = 80, lower:
     met = saved(met.select("doc_id", "hub").distinct(), "met")
     ends = met.join(firsts, "doc_id").select("hub", F.col("first_id").alias("a"))
     ends = ends.join(firsts.withColumnRenamed("doc_id", "hub"), "hub").select("a", F.col("first_id").alias("b"))
-    groups = _comparison_groups(components(ends))
+    groups = saved(_comparison_groups(components(ends)), "comparison-groups")
 
     texts = docs.select("doc_id", "text").join(groups, "doc_id")
     texts = texts.repartition("group").sortWithinPartitions("group", "doc_id")
     links = texts.mapInArrow(_compare(width, percent, lower), "a long, b long")
-    joined = components(links).withColumnRenamed("id", "first_id")
+    if groups.where("blocks > 1").isEmpty():
+        joined = links.select(F.col("a").alias("first_id"), F.col("b").alias("component"))
+    else:
+        joined = components(links).withColumnRenamed("id", "first_id")
     return (
         counts.select("doc_id", "n_shingles")
         .join(firsts, "doc_id", "left")

@@ -42,25 +42,23 @@ def _repeats(key: np.ndarray) -> np.ndarray:
     return twice[at] == key
 
 
-def text_counts(texts: Texts, start: np.ndarray, end: np.ndarray, text: np.ndarray) -> dict[str, np.ndarray]:
+def text_counts(texts: Texts, start: np.ndarray, end: np.ndarray, text: np.ndarray, hashes: np.ndarray) -> dict[str, np.ndarray]:
     """Counts per text: words, their characters, symbols, repeated lines and repeated words."""
     n = len(texts)
-    whole = np.zeros(len(texts.data) + 1, np.int64)
-    np.cumsum((texts.data & 0xC0) != 0x80, out=whole[1:])
     a, b, line_text = texts.spans(texts.data == 10)
     # A line counts if it holds a word.
     first_word = np.searchsorted(start, a)
     filled = (first_word < len(start)) & (np.append(start, len(texts.data) + 1)[first_word] < b)
     lines, line_text = hash_spans(texts.data, a[filled], b[filled]), line_text[filled]
     distinct = np.unique(mix(lines + line_text.astype(np.uint64)), return_index=True)[1]
-    windows, at = shingles(hash_spans(texts.data, start, end), text, 3)
+    windows, at = shingles(hashes, text, 3)
     at = at[_repeats(mix(windows + text[at].astype(np.uint64)))]
     covered = np.zeros(len(start) + 3, bool)
     for k in range(3):
         covered[at + k] = True
     return {
         "n_words": np.bincount(text, minlength=n),
-        "word_chars": np.bincount(text, whole[end] - whole[start], n).astype(np.int64),
+        "word_chars": np.bincount(text, end - start, n).astype(np.int64) - texts.sums((texts.data & 0xC0) == 0x80),
         "n_symbols": texts.sums(SYMBOLS[texts.data]),
         "n_dup_lines": np.bincount(line_text, minlength=n) - np.bincount(line_text[distinct], minlength=n),
         "n_repeat_words": np.bincount(text[covered[: len(start)]], minlength=n),
@@ -71,13 +69,10 @@ def _prose(texts: Texts, start: np.ndarray) -> np.ndarray:
     """Marks the words on lines with hardly any symbols and mostly small letters."""
     a, b, _ = texts.spans(texts.data == 10)
 
-    def share(mask: np.ndarray, of: np.ndarray) -> np.ndarray:
-        total = np.zeros(len(mask) + 1, np.int64)
-        np.cumsum(mask, out=total[1:])
-        return (total[b] - total[a]) / np.maximum(of, 1)
+    def share(mask: np.ndarray) -> np.ndarray:
+        return np.bincount(np.searchsorted(a, np.flatnonzero(mask), "right") - 1, minlength=len(a)) / (b - a)
 
-    letters = share(LETTERS[texts.data], np.ones(len(a)))
-    good = (share(NOISE[texts.data], b - a) < 0.01) & (share(CAPITALS[texts.data], letters) < 0.3)
+    good = (share(NOISE[texts.data]) < 0.01) & (share(CAPITALS[texts.data]) < 0.25)
     return good[np.searchsorted(a, start, "right") - 1]
 
 
@@ -88,7 +83,7 @@ def _languages(batch: pa.RecordBatch) -> np.ndarray:
 def _reference_grams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         language = _languages(batch)
-        for i, j, texts in text_blocks(batch.column("text")):
+        for i, j, texts in text_blocks(batch.column("text"), kn.BLOCK):
             start, end, text = texts.words()
             use = _prose(texts, start) if len(start) else np.zeros(0, bool)
             yield from kn.gram_rows(texts, start[use], end[use], text[use], language[i:j])
@@ -105,13 +100,14 @@ def _scores(models):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             language, ids = _languages(batch), batch.column("doc_id")
-            for i, j, texts in text_blocks(batch.column("text")):
+            for i, j, texts in text_blocks(batch.column("text"), kn.BLOCK):
                 start, end, text = texts.words()
-                counts, entropy = text_counts(texts, start, end, text), np.zeros(j - i)
-                for name in np.unique(language[i:j]):
+                hashes = hash_spans(texts.data, start, end)
+                counts, entropy = text_counts(texts, start, end, text, hashes), np.zeros(j - i)
+                for name in set(language[i:j]):
                     use = (language[i:j] == name)[text]
                     if name in models.value and use.any():
-                        v = kn.vocabulary(texts, start[use], end[use])
+                        v = kn.vocabulary(texts, start[use], end[use], hashes[use])
                         entropy += kn.cross_entropy(v, text[use], j - i, models.value[name])
                 yield pa.record_batch(
                     [ids.slice(i, j - i), *map(pa.array, counts.values()), pa.array(language[i:j].tolist(), pa.string()), pa.array(entropy)],

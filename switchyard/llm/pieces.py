@@ -11,15 +11,17 @@ from __future__ import annotations
 
 import os
 from collections.abc import Iterator
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
 import sentencepiece
 from pyspark.sql import DataFrame, functions as F
 
-from switchyard.llm.words import Texts, hash_spans, text_blocks
+from switchyard.llm.words import Texts, distinct, hash_spans, text_blocks
 
 SPACE = "▁"  # stands for a space in pieces
+BLOCK = 16_000_000  # bytes of text whose distinct segments are encoded together
 MODEL_FILE = "piece_bpe_32k.model"
 
 
@@ -67,7 +69,7 @@ class Codec:
         text = np.searchsorted(texts.bounds, start, "right") - 1
         # The model puts a space before what it encodes, so a segment goes without its own.
         start = start + (start != texts.bounds[text])
-        _, first, which = np.unique(hash_spans(texts.data, start, end), return_index=True, return_inverse=True)
+        _, first, which = distinct(hash_spans(texts.data, start, end))
         raw = texts.data.tobytes()
         segments = [raw[a:b].decode() for a, b in zip(start[first].tolist(), end[first].tolist())]
         found = self.model.encode(segments, num_threads=1)
@@ -77,7 +79,7 @@ class Codec:
             elif SPACE in segment:
                 found[i] = self._literal(segment)
         length = np.fromiter(map(len, found), np.int64, len(found))
-        flat = np.fromiter((x for ids in found for x in ids), np.int32, int(length.sum()))
+        flat = np.fromiter(chain.from_iterable(found), np.int32, int(length.sum()))
         ids = flat[_gather((np.cumsum(length) - length)[which], length[which])]
         return ids, np.bincount(text, length[which], len(texts)).astype(np.int64)
 
@@ -110,7 +112,7 @@ def encode_texts(docs: DataFrame, model: bytes) -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         codec = Codec(model)
         for batch in batches:
-            for i, j, texts in text_blocks(batch.column("text")):
+            for i, j, texts in text_blocks(batch.column("text"), BLOCK):
                 ids, count = codec.encode(texts)
                 back = codec.decode(ids, count)
                 size = np.diff(texts.bounds)

@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, functions as F
 
 from switchyard.llm.perplexity import CAPITALS, LETTERS, NOISE, text_counts
 from switchyard.llm.tables import saved
-from switchyard.llm.words import text_blocks
+from switchyard.llm.words import hash_spans, text_blocks
 
 MEASURES = ["noise", "any_noise", "capitals", "many_capitals", "repeats", "many_repeats", "dup_lines", "word_length", "size", "short", "ends"]
 THRESHOLD = 0.3  # the score at the learned threshold
@@ -26,7 +26,7 @@ def _measures(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for i, j, texts in text_blocks(batch.column("text")):
             start, end, text = texts.words()
-            c = text_counts(texts, start, end, text)
+            c = text_counts(texts, start, end, text, hash_spans(texts.data, start, end))
             words = np.maximum(c["n_words"], 1)
             noise = texts.sums(NOISE[texts.data]) / words
             capitals = texts.sums(CAPITALS[texts.data]) / np.maximum(texts.sums(LETTERS[texts.data]), 1)

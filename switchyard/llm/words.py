@@ -13,6 +13,7 @@ from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 
@@ -62,6 +63,14 @@ def hash_spans(data: np.ndarray, start: np.ndarray, end: np.ndarray) -> np.ndarr
     return mix(out ^ (end - start).astype(np.uint64))
 
 
+def distinct(values: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The distinct values, where each is first, and the number of each element's value."""
+    which, values = pd.factorize(values)
+    first = np.zeros(len(values), np.int64)
+    first[which[::-1]] = np.arange(len(which) - 1, -1, -1)
+    return values, first, which
+
+
 @dataclass
 class Texts:
     """A block of texts as one byte array; text ``i`` is ``data[bounds[i]:bounds[i + 1]]``."""
@@ -74,6 +83,8 @@ class Texts:
 
     def sums(self, mask: np.ndarray) -> np.ndarray:
         """How many marked bytes each text has."""
+        if np.count_nonzero(mask) * 8 < len(mask):
+            return np.bincount(np.searchsorted(self.bounds, np.flatnonzero(mask), "right") - 1, minlength=len(self))
         total = np.zeros(len(mask) + 1, np.int64)
         np.cumsum(mask, out=total[1:])
         return total[self.bounds[1:]] - total[self.bounds[:-1]]
