@@ -151,7 +151,7 @@ def _comparison_groups(members: DataFrame) -> DataFrame:
     block = F.pmod(F.xxhash64("id"), F.col("blocks")).cast("int")
     placed = members.join(sizes, "component").withColumn("part", block)
     other = F.explode(F.expr("sequence(0, blocks - 1)")).alias("other")
-    return placed.select("id", "component", "part", other).select(
+    return placed.select("id", "component", "part", "blocks", other).select(
         F.col("id").alias("doc_id"),
         F.concat_ws("-", "component", F.least("part", "other"), F.greatest("part", "other")).alias("group"),
         "part",
