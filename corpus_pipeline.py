@@ -11,30 +11,33 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from switchyard.llm import contamination, near_copies, perplexity, pieces, secrets
-from switchyard.llm.tables import saved
+from switchyard.llm.tables import saved, small_or_shuffled
 
 
 def drop_poor_texts(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents that pass the length, repetition and perplexity rules."""
-    return docs.join(perplexity.quality_rules(docs).where("kept").select("doc_id"), "doc_id", "left_semi")
+    kept = saved(perplexity.quality_rules(docs).where("kept").select("doc_id"), "kept")
+    return docs.join(small_or_shuffled(kept), "doc_id", "left_semi")
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """The first document of each group of near copies."""
     groups = near_copies.near_copy_groups(docs, width=5, percent=80)
-    return docs.join(groups.where("component_id = doc_id").select("doc_id"), "doc_id", "left_semi")
+    first = saved(groups.where("component_id = doc_id").select("doc_id"), "kept")
+    return docs.join(small_or_shuffled(first), "doc_id", "left_semi")
 
 
 def drop_benchmark_texts(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents without any benchmark item."""
     benchmark = spark.read.parquet(f"{folder}/benchmark.parquet")
-    return docs.join(contamination.benchmark_matches(docs, benchmark).select("doc_id"), "doc_id", "left_anti")
+    found = saved(contamination.benchmark_matches(docs, benchmark).select("doc_id").distinct(), "contaminated")
+    return docs.join(small_or_shuffled(found), "doc_id", "left_anti")
 
 
 def mask_secrets(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """All documents, with a mark in place of each secret."""
-    spans = secrets.secret_spans(docs).where("spans <> ''").select("doc_id", "spans")
-    masked = docs.join(spans, "doc_id", "left")
+    spans = saved(secrets.secret_spans(docs).where("spans <> ''").select("doc_id", "spans"), "masked")
+    masked = docs.join(small_or_shuffled(spans), "doc_id", "left")
     masked = masked.withColumn("text", F.when(F.col("spans").isNull(), F.col("text")).otherwise(secrets.mask(F.col("text"), F.col("spans"))))
     if "n_chars" in docs.columns:
         size = F.length("text").cast(docs.schema["n_chars"].dataType)

@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window, functions as F
 
 from switchyard.llm.set_keys import set_keys
-from switchyard.llm.tables import components, saved
+from switchyard.llm.tables import components, saved, small_or_shuffled
 from switchyard.llm.words import distinct_shingles, hash_spans, mix, text_blocks
 
 CLUSTER_BLOCK = 4000  # texts compared in one task; larger clusters are compared block by block
@@ -183,7 +183,7 @@ def near_copy_groups(docs: DataFrame, width: int = 5, percent: int = 80, lower:
     ends = ends.join(firsts.withColumnRenamed("doc_id", "hub"), "hub").select("a", F.col("first_id").alias("b"))
     groups = saved(_comparison_groups(components(ends)), "comparison-groups")
 
-    texts = docs.select("doc_id", "text").join(groups, "doc_id")
+    texts = docs.select("doc_id", "text").join(small_or_shuffled(groups), "doc_id")
     texts = texts.repartition("group").sortWithinPartitions("group", "doc_id")
     links = texts.mapInArrow(_compare(width, percent, lower), "a long, b long")
     if groups.where("blocks > 1").isEmpty():

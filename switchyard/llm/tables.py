@@ -7,6 +7,9 @@ from pyspark.sql import DataFrame, functions as F
 from switchyard.session import run_folder
 
 
+FEW_EDGES = 200_000  # up to here one task joins them faster than they can be exchanged
+
+
 def saved(df: DataFrame, name: str) -> DataFrame:
     """``df`` written as Parquet in the session's shared checkpoint folder and read again.
 
@@ -17,6 +20,11 @@ def saved(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def small_or_shuffled(df: DataFrame, most: int = 1_000_000) -> DataFrame:
+    """``df`` as a broadcast join side if it has at most ``most`` (narrow) rows; else Spark shuffles it."""
+    return F.broadcast(df) if df.limit(most + 1).count() <= most else df
+
+
 def components(edges: DataFrame) -> DataFrame:
     """Connected components of ``edges`` (a, b) as rows (id, component), one per node with an edge.
 
@@ -25,8 +33,11 @@ def components(edges: DataFrame) -> DataFrame:
     the number of passes grows with the logarithm of the longest path.
     """
     edges = edges.where("a <> b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct()
-    edges, before = saved(edges, "edges"), None
+    edges = saved(edges, "edges")
+    before = (edges.count(),)
     while True:
+        if before[0] <= FEW_EDGES:
+            edges = edges.coalesce(1)
         both = edges.union(edges.select("b", "a"))
         low = both.groupBy("a").agg(F.least(F.min("b"), F.first("a")).alias("low"))
         large = both.join(low, "a").where("b > a").select(F.col("b").alias("a"), F.col("low").alias("b"))
