@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..functions.scalar import device_of, latency_us, slot_start_micros, top_label, interval_micros
-from ..plans.ordered import asof_latest, running_total
+from ..plans.ordered import DEFAULT_SPAN, asof_latest, running_total
 from .records import SQL_QUEUE_SAMPLES_CTE, SQL_VERSIONS_CTE, sql_latency
 
 
@@ -24,7 +24,7 @@ def _by_arrival() -> F.Column:
     return F.struct("seq", "pos")
 
 
-_POS_SPAN = 1 << 31
+POS_SPAN = 1 << 31
 
 
 def arrival_key() -> F.Column:
@@ -33,17 +33,17 @@ def arrival_key() -> F.Column:
     A primitive ordering key lets ``max_by`` run in a hash aggregate with
     map-side partial aggregation, instead of a sort of every input row.
     """
-    return (F.col("seq").cast("decimal(38,0)") * F.lit(_POS_SPAN).cast("decimal(38,0)") + F.col("pos")).cast(
+    return (F.col("seq").cast("decimal(38,0)") * F.lit(POS_SPAN).cast("decimal(38,0)") + F.col("pos")).cast(
         "decimal(38,0)"
     )
 
 
 def _key_seq(key: F.Column) -> F.Column:
-    return F.floor(key / F.lit(_POS_SPAN)).cast("long")
+    return F.floor(key / F.lit(POS_SPAN)).cast("long")
 
 
 def _key_pos(key: F.Column) -> F.Column:
-    return F.pmod(key, F.lit(_POS_SPAN).cast("decimal(38,0)")).cast("int")
+    return F.pmod(key, F.lit(POS_SPAN).cast("decimal(38,0)")).cast("int")
 
 
 def queue_current(q: DataFrame) -> DataFrame:
@@ -217,7 +217,7 @@ def top_history(q: DataFrame, versions: DataFrame, k: int = 3, every: str = "1 s
     per_slot = q.groupBy("interface", slot_start_micros("timestamp", every_us).alias("slot")).agg(
         F.max("queue_depth").alias("slot_max")
     )
-    run = running_total(per_slot, "interface", "slot", {"slot_max": "run_max"}, "max")
+    run = running_total(per_slot, "interface", "slot", {"slot_max": "run_max"}, "max", span=DEFAULT_SPAN * every_us)
     ws = Window.partitionBy("slot").orderBy(F.col("run_max").desc(), F.col("interface").asc())
     entered = run.withColumn("rank", F.row_number().over(ws)).where(F.col("rank") <= k)
     per_if = entered.groupBy("interface").agg(

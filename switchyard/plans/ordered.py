@@ -17,35 +17,23 @@ so at most n rows per key and input partition cross the network.
 
 from __future__ import annotations
 
-import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-# Target number of rows per (key, bucket) group.
-DEFAULT_ROWS_PER_BUCKET = 1 << 20
+# Width of a bucket in units of the ordering column. Rows are (nearly) unique
+# per key and unit, so this also bounds the rows of a (key, bucket) group.
+DEFAULT_SPAN = 1 << 20
 
 
-def bucket_column(frames: Sequence[DataFrame], order_col: str, rows_per_bucket: int = DEFAULT_ROWS_PER_BUCKET) -> Column:
-    """A bucket number that rises with ``order_col`` and splits it into ranges of about equal width.
+def bucket_column(order_col: str, span: int = DEFAULT_SPAN) -> Column:
+    """The number of the ``span``-wide range that ``order_col`` falls in.
 
-    Runs one small aggregate (min, max, count) over the frames to size the
-    ranges, so the number of buckets grows with the data.
+    The width is fixed, so a few outlying values, such as a time of 0, get
+    buckets of their own instead of stretching all others.
     """
-    lo, hi, n = None, None, 0
-    for df in frames:
-        r = df.agg(F.min(order_col), F.max(order_col), F.count(F.lit(1))).first()
-        if r[2]:
-            lo = r[0] if lo is None else min(lo, r[0])
-            hi = r[1] if hi is None else max(hi, r[1])
-            n += r[2]
-    if not n:
-        return F.lit(0).cast("long")
-    buckets = max(1, math.ceil(n / rows_per_bucket))
-    width = max(1.0, (float(hi) - float(lo) + 1.0) / buckets)
-    # Double arithmetic keeps the mapping monotone without risking overflow.
-    return F.floor((F.col(order_col).cast("double") - F.lit(float(lo))) / F.lit(width)).cast("long")
+    return F.floor(F.col(order_col) / F.lit(span)).cast("long")
 
 
 def asof_latest(
@@ -55,7 +43,7 @@ def asof_latest(
     value: str,
     order: Sequence[str] = ("seq", "pos"),
     out: str = "asof",
-    rows_per_bucket: int = DEFAULT_ROWS_PER_BUCKET,
+    span: int = DEFAULT_SPAN,
 ) -> DataFrame:
     """For every fact row, the ``value`` struct of the latest version before it.
 
@@ -70,7 +58,7 @@ def asof_latest(
     the nearest earlier bucket from a small per-bucket summary.
     """
     first = order[0]
-    b = bucket_column([facts, versions], first, rows_per_bucket)
+    b = bucket_column(first, span)
     ordering = [F.col(c) for c in order]
     vcols = versions.select(key, *order, F.col(value).alias("_v"))
     fcols = facts.select("*", F.lit(None).cast(vcols.schema["_v"].dataType).alias("_v"))
@@ -107,7 +95,7 @@ def running_total(
     order_col: str,
     values: dict[str, str],
     how: str,
-    rows_per_bucket: int = DEFAULT_ROWS_PER_BUCKET,
+    span: int = DEFAULT_SPAN,
 ) -> DataFrame:
     """Running ``how`` ("sum" or "max") of each column in ``values`` per ``key`` by ``order_col``.
 
@@ -116,7 +104,7 @@ def running_total(
     unique per key and ``order_col``).
     """
     agg = {"sum": F.sum, "max": F.max}[how]
-    b = bucket_column([df], order_col, rows_per_bucket)
+    b = bucket_column(order_col, span)
     d = df.withColumn("_b", b)
     w = Window.partitionBy(key, "_b").orderBy(order_col).rowsBetween(Window.unboundedPreceding, 0)
     for src, dst in values.items():

@@ -41,10 +41,8 @@ def local_session(app: str = "switchyard", cores: str = "*", shuffle_partitions:
 
 
 def checkpoint_root(spark: SparkSession) -> str:
-    """The shared folder named by ``spark.checkpoint.dir`` (or set on the context)."""
-    root = spark.conf.get("spark.checkpoint.dir", None)
-    if not root:
-        root = spark.sparkContext.getCheckpointDir()
+    """The shared folder set with ``setCheckpointDir``, or else the one that ``spark.checkpoint.dir`` names."""
+    root = spark.sparkContext.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
     if not root:
         raise RuntimeError(
             "spark.checkpoint.dir is not set; set it to a folder on shared storage before running jobs that write"

@@ -226,32 +226,27 @@ def read_sliding(spark: SparkSession, out: str, length: str = "5 minutes", slide
 
 
 def start_stream_error_totals(
-    records: DataFrame, out: str, checkpoint: str, lateness: str = DEFAULT_LATENESS, trigger: dict | None = None
+    records: DataFrame, out: str, checkpoint: str, trigger: dict | None = None
 ) -> StreamingQuery:
     """Running all-history error totals per interface, upserted every trigger.
 
-    Copies are dropped by ``(seq, pos)`` within a watermark on the receipt
-    time (copies share it, and receipt time rises with ``seq``), so the
-    dedup state stays bounded; the totals themselves never expire.
+    Every record counts once, however late it arrives.
     """
     e = R.sample_entries(records, {
         "rxcrcerr": "stats.traffic_stats.rxcrcerr",
         "txdroppkt": "stats.traffic_stats.txdroppkt",
         "rxdroppkt": "stats.traffic_stats.rxdroppkt",
-    }, "received_at").where(F.col("rxcrcerr").isNotNull())
-    totals = (
-        e.withWatermark("received_at", lateness)
-        .dropDuplicatesWithinWatermark(["seq", "pos"])
-        .groupBy("interface")
-        .agg(
+    }).where(F.col("rxcrcerr").isNotNull())
+
+    def write(df: DataFrame, batch_id: int) -> None:
+        sums = sinks.unseen(df, f"{out}/totals_seen", batch_id).groupBy("interface").agg(
             F.sum("rxcrcerr").alias("total_rx_crc_errors"),
             F.sum(F.coalesce("txdroppkt", F.lit(0))).alias("total_tx_drops"),
             F.sum(F.coalesce("rxdroppkt", F.lit(0))).alias("total_rx_drops"),
         )
-    )
-    return _writer(totals, "totals", checkpoint, _trigger(trigger, "5 seconds")).foreachBatch(
-        sinks.upsert_writer(f"{out}/totals")
-    ).start()
+        sinks.add_to_totals(sums, f"{out}/totals", "interface", batch_id)
+
+    return _writer(e, "totals", checkpoint, _trigger(trigger, "5 seconds")).foreachBatch(write).start()
 
 
 def _traffic_rows(records: DataFrame) -> DataFrame:
@@ -292,7 +287,7 @@ def start_traffic_monitor(
         df.unpersist()
 
     q1 = _writer(sums, "windows", checkpoint, _trigger(trigger, "5 seconds")).foreachBatch(write).start()
-    q2 = start_stream_error_totals(records, out, checkpoint, lateness, trigger)
+    q2 = start_stream_error_totals(records, out, checkpoint, trigger)
     return [q1, q2]
 
 

@@ -111,7 +111,7 @@ def test_asof_across_buckets(spark):
     vers = spark.createDataFrame([("k", s, 0, s * 10) for s in range(0, 200, 17)], "interface string, seq long, pos int, speed long")
     v = vers.select("interface", "seq", "pos", F.struct("speed").alias("sp"))
     one = {r.seq: r.a.speed if r.a else None for r in asof_latest(facts, v, "interface", "sp", out="a").collect()}
-    many = {r.seq: r.a.speed if r.a else None for r in asof_latest(facts, v, "interface", "sp", out="a", rows_per_bucket=3).collect()}
+    many = {r.seq: r.a.speed if r.a else None for r in asof_latest(facts, v, "interface", "sp", out="a", span=3).collect()}
     brute = {s: max([x * 10 for x in range(0, 200, 17) if x < s], default=None) for s in fact_seqs}
     assert one == brute and many == brute
 
@@ -122,8 +122,8 @@ def test_running_total_across_buckets(spark):
     df = spark.createDataFrame([("k", i, (i * 37) % 11) for i in range(100)] + [("j", i, i) for i in range(5)],
                                "interface string, slot long, v long")
     got = {(r.interface, r.slot): (r.s, r.m) for r in running_total(
-        running_total(df, "interface", "slot", {"v": "s"}, "sum", rows_per_bucket=7),
-        "interface", "slot", {"v": "m"}, "max", rows_per_bucket=5).collect()}
+        running_total(df, "interface", "slot", {"v": "s"}, "sum", span=7),
+        "interface", "slot", {"v": "m"}, "max", span=5).collect()}
     for key_ in ["k", "j"]:
         vals = [(r[1], r[2]) for r in df.collect() if r[0] == key_]
         vals.sort()
@@ -132,3 +132,11 @@ def test_running_total_across_buckets(spark):
             acc += v
             mx = v if mx is None else max(mx, v)
             assert got[(key_, slot)] == (acc, mx)
+
+
+def test_one_outlying_time_does_not_fill_a_bucket(spark):
+    from switchyard.plans.ordered import bucket_column
+
+    df = spark.createDataFrame([(0,)] + [(10**15 + i,) for i in range(1000)], "slot long")
+    sizes = [r["count"] for r in df.groupBy(bucket_column("slot", 100).alias("b")).count().collect()]
+    assert max(sizes) <= 100 and sum(sizes) == 1001
