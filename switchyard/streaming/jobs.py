@@ -352,6 +352,16 @@ def catalog_refresh(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_interface_catalog(spark, out)
 
 
+def device_catalog_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The device catalog as the refreshing stream keeps it."""
+    out, ck = _replay(spark, "device_catalog_stream")
+    both = feed_stream(spark, table_glob(tables_dir, "queue_feed")).unionByName(
+        feed_stream(spark, table_glob(tables_dir, "traffic_feed"))
+    )
+    await_all([start_catalog_refresh(both, out, ck, ONCE)])
+    return read_device_catalog(spark, out)
+
+
 def stream_latency(spark: SparkSession, tables_dir: str) -> DataFrame:
     out, ck = _replay(spark, "stream_latency")
     await_all([start_stream_latency(feed_stream(spark, table_glob(tables_dir, "queue_feed")), out, ck, ONCE)])
@@ -388,6 +398,18 @@ def traffic_monitor(spark: SparkSession, tables_dir: str) -> DataFrame:
     return sinks.read_latest(spark, f"{out}/windows", ["window_start", "interface"])
 
 
+def read_traffic_snapshot(spark: SparkSession, out: str) -> DataFrame:
+    """Each interface's latest window; a late update of an older window does not replace it."""
+    return sinks.read_latest(spark, f"{out}/snapshot", ["interface"], ["window_start"])
+
+
+def traffic_monitor_snapshot(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The latest window per interface as the traffic stream keeps it."""
+    out, ck = _replay(spark, "traffic_monitor_snapshot")
+    await_all(start_traffic_monitor(feed_stream(spark, table_glob(tables_dir, "traffic_feed")), out, ck, trigger=ONCE))
+    return read_traffic_snapshot(spark, out)
+
+
 def stream_traffic_series(spark: SparkSession, tables_dir: str) -> DataFrame:
     out, ck = _replay(spark, "stream_traffic_series")
     await_all([start_stream_traffic_series(feed_stream(spark, table_glob(tables_dir, "traffic_feed")), out, ck, ONCE)])

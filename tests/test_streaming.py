@@ -125,3 +125,10 @@ def test_traffic_windows_survive_restart(spark, tmp):
     joined = windows.join(batch.select("window_start", "interface"), ["window_start", "interface"], "left_anti")
     assert joined.count() == 0
     _same(windows, batch.join(windows.select("window_start", "interface"), ["window_start", "interface"]))
+
+
+@pytest.mark.parametrize("name, batch", [("traffic_monitor_snapshot", "traffic_snapshot"), ("device_catalog_stream", "device_catalog")])
+def test_streamed_tables_equal_their_batch_form(spark, name, batch):
+    got, want = getattr(streams, name)(spark, data_dir(FOLDER)), getattr(jobs, batch)(spark, data_dir(FOLDER))
+    assert want.count() > 0
+    _same(got.select(want.columns), want)
