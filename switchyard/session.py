@@ -41,13 +41,14 @@ def local_session(app: str = "switchyard", cores: str = "*", shuffle_partitions:
 
 
 def checkpoint_root(spark: SparkSession) -> str:
-    """The shared folder set with ``setCheckpointDir``, or else the one that ``spark.checkpoint.dir`` names."""
+    """The shared folder for intermediate tables.
+
+    It is the one set with ``setCheckpointDir``, else the one that
+    ``spark.checkpoint.dir`` names, else a folder in the session's warehouse,
+    which is shared storage too.
+    """
     root = spark.sparkContext.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
-    if not root:
-        raise RuntimeError(
-            "spark.checkpoint.dir is not set; set it to a folder on shared storage before running jobs that write"
-        )
-    return root.rstrip("/")
+    return (root or f"{spark.conf.get('spark.sql.warehouse.dir').rstrip('/')}/_work").rstrip("/")
 
 
 def run_folder(spark: SparkSession, job: str) -> str:
