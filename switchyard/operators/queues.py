@@ -133,39 +133,56 @@ def sample_latency(q: DataFrame, versions: DataFrame) -> DataFrame:
     )
 
 
-def latency_summary(q: DataFrame, versions: DataFrame) -> DataFrame:
-    """Delay implied by the current, maximum, minimum and average depth of each interface.
+def depth_stats(q: DataFrame) -> DataFrame:
+    """Each sample as statistics of its own, for ``merge_depth_stats``."""
+    depth = F.col("queue_depth")
+    return q.select(
+        "interface", arrival_key().alias("arrival"), depth.alias("current_depth"), depth.alias("max_depth"),
+        depth.alias("min_depth"), depth.alias("sum_depth"), F.lit(1).cast("long").alias("n"),
+    )
+
+
+def merge_depth_stats(stats: DataFrame) -> DataFrame:
+    """One row per interface from statistics of disjoint parts of its samples."""
+    return stats.groupBy("interface").agg(
+        F.max("arrival").alias("arrival"),
+        F.max_by("current_depth", "arrival").alias("current_depth"),
+        F.max("max_depth").alias("max_depth"),
+        F.min("min_depth").alias("min_depth"),
+        F.sum("sum_depth").alias("sum_depth"),
+        F.sum("n").alias("n"),
+    )
+
+
+def price_depth_stats(stats: DataFrame, versions: DataFrame) -> DataFrame:
+    """Depths per interface and the delays they imply.
 
     The current depth is priced at the speed known when that sample
-    arrived; the other three at the interface's latest speed.
+    arrived; the other three at the interface's latest speed. Each interface
+    has one row of ``stats``, so both speeds come from one join.
     """
-    stats = q.groupBy("interface").agg(
-        F.max(arrival_key()).alias("_key"),
-        F.max_by("queue_depth", arrival_key()).alias("current_depth"),
-        F.max("queue_depth").alias("max_depth"),
-        F.min("queue_depth").alias("min_depth"),
-        F.expr("sum(queue_depth) div count(1)").alias("avg_depth"),
-    )
-    cur = stats.select(
-        "interface", _key_seq(F.col("_key")).alias("seq"), _key_pos(F.col("_key")).alias("pos"), "current_depth"
-    )
-    cur = with_speed_asof(cur, versions).withColumnRenamed("speed", "current_speed").drop("seq", "pos")
-    latest = latest_speeds(versions)
-    return (
-        stats.drop("_key", "current_depth")
-        .join(cur, "interface")
-        .join(latest, "interface", "left")
-        .select(
-            device_of("interface").alias("device"),
-            "interface",
-            latency_us("current_depth", "current_speed").alias("current_us"),
-            latency_us("max_depth", "speed").alias("max_us"),
-            latency_us("min_depth", "speed").alias("min_us"),
-            latency_us("avg_depth", "speed").alias("avg_us"),
-        )
+    v = versions.select("interface", arrival_key().alias("_announced"), "speed")
+    before = F.when(F.col("_announced") < F.col("arrival"), F.col("_announced"))
+    priced = stats.join(v, "interface", "left").groupBy("interface").agg(
+        *[F.first(c).alias(c) for c in stats.columns if c != "interface"],
+        F.max_by("speed", before).alias("_then"),
+        F.max_by("speed", "_announced").alias("_last"),
+    ).withColumn("avg_depth", F.expr("sum_depth div n"))
+    return priced.select(
+        device_of("interface").alias("device"), "interface", "current_depth", "max_depth", "min_depth", "avg_depth",
+        latency_us("current_depth", "_then").alias("current_us"),
+        latency_us("max_depth", "_last").alias("max_us"),
+        latency_us("min_depth", "_last").alias("min_us"),
+        latency_us("avg_depth", "_last").alias("avg_us"),
     )
 
 
+def latency_summary(q: DataFrame, versions: DataFrame) -> DataFrame:
+    """Delay implied by the current, maximum, minimum and average depth of each interface."""
+    priced = price_depth_stats(merge_depth_stats(depth_stats(q)), versions)
+    return priced.select("device", "interface", "current_us", "max_us", "min_us", "avg_us")
+
+
 def _max_with_latency(q: DataFrame, versions: DataFrame) -> DataFrame:
     m = q.groupBy("interface").agg(F.max("queue_depth").alias("max_depth"))
     return m.join(latest_speeds(versions), "interface", "left").select(

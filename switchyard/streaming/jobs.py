@@ -3,17 +3,14 @@
 Each ``start_*`` function wires a streaming plan over a stream of records
 (``feed_stream``) and starts it, with its checkpoint under ``checkpoint``
 and its result tables under ``out``. Restarting with the same checkpoint
-resumes where it stopped: source offsets, aggregation state and the
-per-interface state of ``applyInPandasWithState`` are all checkpointed,
-and every sink write is keyed by the micro-batch id, so a retried batch
-rewrites rather than duplicates.
+resumes where it stopped, and every sink write is keyed by the micro-batch id,
+so a retried batch rewrites rather than duplicates.
 
-The feeds are read in ``seq`` order (files in arrival order). Aggregations
-that repeated deliveries could inflate (sums, counts) drop copies either
-inside the state functions (rows at or below the last ``(seq, pos)`` folded
-in) or with ``dropDuplicatesWithinWatermark`` keyed on ``(seq, pos)``.
+Records may arrive late, out of order or again. Jobs whose results this could
+change pass each micro-batch through ``sinks.each_new``, which leaves out only
+what an earlier batch had, and merge the rest into what they keep in tables.
 
-The ``run_*`` functions take a folder of stored tables, replay them with
+The functions named like queries take a folder of stored tables, replay them with
 ``trigger(availableNow=True)`` and return the final tables.
 """
 
@@ -22,7 +19,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupStateTimeout
 
 from .. import schema as SC
 from ..operators import catalog as C
@@ -34,8 +30,6 @@ from ..sources import capture as CAP
 from . import sinks
 from . import state as ST
 
-DEFAULT_LATENESS = "1 day"
-
 # ---- sources ---------------------------------------------------------------
 
 
@@ -76,29 +70,23 @@ def await_all(queries: list[StreamingQuery]) -> None:
             raise q.exception()
 
 
-# ---- row shapes fed to the state functions ----------------------------------
+# ---- rows of the queue jobs ----------------------------------
 
 
 def queue_state_rows(records: DataFrame) -> DataFrame:
     """Queue samples (kind 's') and speed versions (kind 'v') of one stream, keyed by interface."""
     samples = R.sample_entries(records, {"depth": "stats.queue_stats.queue_depth"}).select(
         "interface", F.lit("s").alias("kind"), "seq", F.col("pos").cast("long").alias("pos"), "timestamp", "ts",
-        F.coalesce("depth", F.lit(0)).alias("depth"), F.lit(None).cast("long").alias("speed"),
+        F.coalesce("depth", F.lit(0)).alias("queue_depth"), F.lit(None).cast("long").alias("speed"),
     )
     versions = R.interface_announcements(records, {"speed": "status.link.speed"}).select(
         "interface", F.lit("v").alias("kind"), "seq", F.col("pos").cast("long").alias("pos"),
         F.lit(None).cast("long").alias("timestamp"), F.lit(None).cast("timestamp").alias("ts"),
-        F.lit(None).cast("long").alias("depth"), "speed",
+        F.lit(None).cast("long").alias("queue_depth"), "speed",
     )
     return samples.unionByName(versions)
 
 
-def _stateful(rows: DataFrame, func, out_schema, state_schema, mode: str) -> DataFrame:
-    return rows.groupBy("interface").applyInPandasWithState(
-        func, out_schema, state_schema, mode, GroupStateTimeout.NoTimeout
-    )
-
-
 # ---- catalogs ----------------------------------------------------------------
 
 
@@ -145,26 +133,28 @@ def read_device_catalog(spark: SparkSession, out: str) -> DataFrame:
 
 def start_queue_monitor(records: DataFrame, out: str, checkpoint: str, trigger: dict | None = None) -> list[StreamingQuery]:
     """Per-interface queue summary with delays, upserted every trigger, plus the catalogs."""
-    summary = _stateful(queue_state_rows(records), ST.queue_summary_state, ST.SUMMARY_OUT, ST.SUMMARY_STATE, "update")
-    q1 = _writer(summary, "summary", checkpoint, _trigger(trigger, "1 second")).foreachBatch(
-        sinks.upsert_writer(f"{out}/summary")
+    q1 = _writer(queue_state_rows(records), "summary", checkpoint, _trigger(trigger, "1 second")).foreachBatch(
+        sinks.each_new(f"{out}/summary", ST.update_summary)
     ).start()
     return [q1, start_catalog_refresh(records, out, checkpoint, trigger)]
 
 
 def start_stream_latency(records: DataFrame, out: str, checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
     """Every queue sample priced at the speed known when it arrived, appended per micro-batch."""
-    enriched = _stateful(queue_state_rows(records), ST.sample_latency_state, ST.LATENCY_OUT, ST.LATENCY_STATE, "append")
-    return _writer(enriched, "latency", checkpoint, _trigger(trigger, "1 second"), "append").foreachBatch(
-        sinks.upsert_writer(f"{out}/latency")
+    return _writer(queue_state_rows(records), "latency", checkpoint, _trigger(trigger, "1 second")).foreachBatch(
+        sinks.each_new(f"{out}/latency", ST.append_latency)
     ).start()
 
 
+def read_latency(spark: SparkSession, out: str) -> DataFrame:
+    """Every sample once, with the speed that all announcements so far give it."""
+    return sinks.read_latest(spark, f"{out}/latency", ["seq", "pos"])
+
+
 def start_stream_queue_series(records: DataFrame, out: str, checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
     """Last 300 depths, delays and running averages per interface, upserted every trigger."""
-    series = _stateful(queue_state_rows(records), ST.queue_series_state, ST.QUEUE_SERIES_OUT, ST.QUEUE_SERIES_STATE, "update")
-    return _writer(series, "queue_series", checkpoint, _trigger(trigger, "1 second")).foreachBatch(
-        sinks.upsert_writer(f"{out}/queue_series")
+    return _writer(queue_state_rows(records), "queue_series", checkpoint, _trigger(trigger, "1 second")).foreachBatch(
+        sinks.each_new(f"{out}/queue_series", ST.update_queue_series)
     ).start()
 
 
@@ -178,7 +168,7 @@ def start_stream_top_interfaces(records: DataFrame, out: str, checkpoint: str, k
     rows = queue_state_rows(records)
     is_v = F.col("kind") == "v"
     agg = rows.groupBy("interface").agg(
-        F.max(F.when(~is_v, F.col("depth"))).alias("max_depth"),
+        F.max(F.when(~is_v, F.col("queue_depth"))).alias("max_depth"),
         F.max_by(F.when(is_v, F.struct("speed")), F.when(is_v, F.struct("seq", "pos"))).alias("v"),
     )
 
@@ -194,27 +184,19 @@ def start_stream_top_interfaces(records: DataFrame, out: str, checkpoint: str, k
     return _writer(agg, "ranking", checkpoint, _trigger(trigger, "1 second"), "complete").foreachBatch(rank).start()
 
 
-def start_stream_sliding_depth_sum(
-    records: DataFrame, out: str, checkpoint: str, lateness: str = DEFAULT_LATENESS, trigger: dict | None = None
-) -> StreamingQuery:
-    """Per-second depth sums per interface, kept with bounded lateness, from which sliding windows are read.
+def start_stream_sliding_depth_sum(records: DataFrame, out: str, checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
+    """Per-second depth sums per interface, from which sliding windows are read.
 
-    The stream keeps one state row per interface and second (not one per
+    The stream keeps one row per interface and second (not one per
     sliding window, which would be 300 times as many); ``read_sliding``
-    expands the slots into windows.
+    expands the slots into windows. Every sample counts, however late.
     """
-    q = R.sample_entries(records, {"depth": "stats.queue_stats.queue_depth"}).select(
-        "seq", "pos", "ts", "interface", F.coalesce("depth", F.lit(0)).alias("queue_depth")
-    )
-    slots = (
-        q.withWatermark("ts", lateness)
-        .dropDuplicatesWithinWatermark(["seq", "pos"])
-        .groupBy(F.window("ts", "1 second"), "interface")
-        .agg(F.sum("queue_depth").alias("s"), F.count(F.lit(1)).alias("c"))
-        .select("interface", F.unix_micros("window.start").alias("slot"), "s", "c")
-    )
-    return _writer(slots, "slots", checkpoint, _trigger(trigger, "1 second")).foreachBatch(
-        sinks.upsert_writer(f"{out}/slots")
+
+    def add(rows: DataFrame, path: str, batch_id: int) -> None:
+        sinks.add_to_totals(SR.slot_sums(rows.where("kind = 's'")), path, ["slot", "interface"], batch_id)
+
+    return _writer(queue_state_rows(records), "slots", checkpoint, _trigger(trigger, "1 second")).foreachBatch(
+        sinks.each_new(f"{out}/slots", add)
     ).start()
 
 
@@ -238,15 +220,17 @@ def start_stream_error_totals(
         "rxdroppkt": "stats.traffic_stats.rxdroppkt",
     }).where(F.col("rxcrcerr").isNotNull())
 
-    def write(df: DataFrame, batch_id: int) -> None:
-        sums = sinks.unseen(df, f"{out}/totals_seen", batch_id).groupBy("interface").agg(
+    def add(rows: DataFrame, path: str, batch_id: int) -> None:
+        sums = rows.groupBy("interface").agg(
             F.sum("rxcrcerr").alias("total_rx_crc_errors"),
             F.sum(F.coalesce("txdroppkt", F.lit(0))).alias("total_tx_drops"),
             F.sum(F.coalesce("rxdroppkt", F.lit(0))).alias("total_rx_drops"),
         )
-        sinks.add_to_totals(sums, f"{out}/totals", "interface", batch_id)
+        sinks.add_to_totals(sums, path, ["interface"], batch_id)
 
-    return _writer(e, "totals", checkpoint, _trigger(trigger, "5 seconds")).foreachBatch(write).start()
+    return _writer(e, "totals", checkpoint, _trigger(trigger, "5 seconds")).foreachBatch(
+        sinks.each_new(f"{out}/totals", add)
+    ).start()
 
 
 def _traffic_rows(records: DataFrame) -> DataFrame:
@@ -259,46 +243,35 @@ def _traffic_rows(records: DataFrame) -> DataFrame:
 
 
 def start_traffic_monitor(
-    records: DataFrame, out: str, checkpoint: str, every: str = "5 seconds", lateness: str = DEFAULT_LATENESS,
-    trigger: dict | None = None,
+    records: DataFrame, out: str, checkpoint: str, every: str = "5 seconds", trigger: dict | None = None
 ) -> list[StreamingQuery]:
     """Nine sums per interface and event-time window, the latest-window snapshot, and error totals.
 
-    Window sums are updated as rows arrive (``update`` mode, state dropped
-    once the watermark passes); each micro-batch appends its window updates
-    and the latest window per interface it touched.
+    Each micro-batch adds its rows to the sums of their windows, however late
+    they are, and writes the latest window per interface it touched.
     """
-    t = _traffic_rows(records)
-    sums = (
-        t.withWatermark("ts", lateness)
-        .dropDuplicatesWithinWatermark(["seq", "pos"])
-        .groupBy(F.window("ts", every), "interface")
-        .agg(*[F.sum(m).alias(n) for m, n in zip(SC.TRAFFIC_METRICS, SC.TRAFFIC_SUM_NAMES)])
-        .select(F.col("window.start").alias("window_start"), "interface", *SC.TRAFFIC_SUM_NAMES)
-    )
 
-    def write(df: DataFrame, batch_id: int) -> None:
-        df = df.persist()
-        sinks.write_batch(df, f"{out}/windows", batch_id)
-        latest = df.groupBy("interface").agg(
+    def add(rows: DataFrame, path: str, batch_id: int) -> None:
+        sums = rows.groupBy(F.window("ts", every), "interface").agg(
+            *[F.sum(m).alias(n) for m, n in zip(SC.TRAFFIC_METRICS, SC.TRAFFIC_SUM_NAMES)]
+        ).select(F.col("window.start").alias("window_start"), "interface", *SC.TRAFFIC_SUM_NAMES)
+        sinks.add_to_totals(sums, path, ["window_start", "interface"], batch_id)
+        latest = rows.sparkSession.read.parquet(sinks.batch_folder(path, batch_id)).groupBy("interface").agg(
             F.max_by(F.struct("window_start", *SC.TRAFFIC_SUM_NAMES), "window_start").alias("w")
         ).select("interface", "w.*")
         sinks.write_batch(latest, f"{out}/snapshot", batch_id)
-        df.unpersist()
 
-    q1 = _writer(sums, "windows", checkpoint, _trigger(trigger, "5 seconds")).foreachBatch(write).start()
+    q1 = _writer(_traffic_rows(records), "windows", checkpoint, _trigger(trigger, "5 seconds")).foreachBatch(
+        sinks.each_new(f"{out}/windows", add)
+    ).start()
     q2 = start_stream_error_totals(records, out, checkpoint, trigger)
     return [q1, q2]
 
 
 def start_stream_traffic_series(records: DataFrame, out: str, checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
     """Last 300 raw values of each traffic chart per interface, upserted every trigger."""
-    rows = _traffic_rows(records)
-    series = rows.groupBy("interface").applyInPandasWithState(
-        ST.traffic_series_state, ST.TRAFFIC_SERIES_OUT, ST.TRAFFIC_SERIES_STATE, "update", GroupStateTimeout.NoTimeout
-    )
-    return _writer(series, "traffic_series", checkpoint, _trigger(trigger, "5 seconds")).foreachBatch(
-        sinks.upsert_writer(f"{out}/traffic_series")
+    return _writer(_traffic_rows(records), "traffic_series", checkpoint, _trigger(trigger, "5 seconds")).foreachBatch(
+        sinks.each_new(f"{out}/traffic_series", ST.update_traffic_series)
     ).start()
 
 
@@ -340,7 +313,7 @@ ONCE = {"availableNow": True}
 def queue_monitor(spark: SparkSession, tables_dir: str) -> DataFrame:
     out, ck = _replay(spark, "queue_monitor")
     await_all(start_queue_monitor(feed_stream(spark, table_glob(tables_dir, "queue_feed")), out, ck, ONCE))
-    return sinks.read_latest(spark, f"{out}/summary", ["interface"]).select(*[f.name for f in ST.SUMMARY_OUT.fields])
+    return sinks.read_latest(spark, f"{out}/summary", ["interface"]).select(*ST.SUMMARY_COLUMNS)
 
 
 def catalog_refresh(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -365,7 +338,7 @@ def device_catalog_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
 def stream_latency(spark: SparkSession, tables_dir: str) -> DataFrame:
     out, ck = _replay(spark, "stream_latency")
     await_all([start_stream_latency(feed_stream(spark, table_glob(tables_dir, "queue_feed")), out, ck, ONCE)])
-    return spark.read.parquet(f"{out}/latency").drop("batch_id")
+    return read_latency(spark, out)
 
 
 def stream_queue_series(spark: SparkSession, tables_dir: str) -> DataFrame:

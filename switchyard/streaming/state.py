@@ -1,308 +1,103 @@
-"""Per-interface state functions for ``applyInPandasWithState``.
+"""What the streaming jobs remember between micro-batches, kept in tables.
 
-The queue stream carries samples and speed announcements on one feed. Each
-function receives, per interface and micro-batch, the interface's new rows
-(``kind`` 'v' for a speed version, 's' for a sample), sorts them by
-``(seq, pos)`` and folds them into the state in arrival order:
+Every function is called once per micro-batch with the rows that no earlier
+batch had (see ``sinks.each_new``). It merges them with the table that the batch
+before wrote, using the same operators as the batch jobs, and writes the result
+under its own batch number. So records count whatever the order in which they
+arrive, a retried batch writes the same rows again, and a busy interface is
+aggregated by many tasks.
 
-* a version replaces the known speed (a version without a link clears it);
-* a sample is priced at the speed known at that moment.
-
-State remembers the last ``(seq, pos)`` folded in, and rows at or below it
-are skipped. Since the feed is read in ``seq`` order, this drops repeated
-deliveries of a record even when they straddle micro-batches, and keeps
-the state per interface bounded (a few numbers and at most n points per
-series) instead of remembering every ``seq`` ever seen.
+Speeds are looked up in all announcements received so far: they are few next to
+the samples, and a sample that comes late still needs the speed of its time.
 """
 
 from __future__ import annotations
 
-import sys
-from collections.abc import Iterator
-
-import numpy as np
-import pandas as pd
-from pyspark import cloudpickle
-from pyspark.sql import types as T
-
-L, D, S_, B = T.LongType(), T.DoubleType(), T.StringType(), T.BooleanType()
-
-
-def _latency(depth, speed):
-    if speed is None or speed == 0 or depth is None:
-        return None
-    return float(depth) * 8.0 * 1e6 / float(speed)
-
-
-def _sorted_new(pdfs: Iterator[pd.DataFrame], last: tuple[int, int] | None) -> pd.DataFrame:
-    pdf = pd.concat(list(pdfs), ignore_index=True)
-    pdf = pdf.drop_duplicates(subset=["seq", "pos"]).sort_values(["seq", "pos"], kind="stable")
-    if last is not None:
-        s, p = last
-        pdf = pdf[(pdf["seq"] > s) | ((pdf["seq"] == s) & (pdf["pos"] > p))]
-    return pdf
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
+from ..operators import queues as Q
+from ..operators import series as SR
+from ..plans.ordered import last_n
+from ..schema import TRAFFIC_METRICS
+from . import sinks
 
-def _none(v):
-    if v is None:
-        return None
-    if isinstance(v, float) and np.isnan(v):
-        return None
-    return v
-
-
-# ---- queue summary ---------------------------------------------------------
-
-SUMMARY_STATE = T.StructType(
-    [
-        T.StructField("last_seq", L), T.StructField("last_pos", L),
-        T.StructField("speed_known", B), T.StructField("speed", L),
-        T.StructField("has_sample", B),
-        T.StructField("cur_depth", L), T.StructField("cur_speed", L),
-        T.StructField("max_depth", L), T.StructField("min_depth", L),
-        T.StructField("sum_depth", L), T.StructField("n", L),
-    ]
-)
-
-SUMMARY_OUT = T.StructType(
-    [
-        T.StructField("device", S_), T.StructField("interface", S_),
-        T.StructField("current_depth", L), T.StructField("max_depth", L),
-        T.StructField("min_depth", L), T.StructField("avg_depth", L),
-        T.StructField("current_latency_us", D), T.StructField("max_latency_us", D),
-        T.StructField("min_latency_us", D), T.StructField("avg_latency_us", D),
-    ]
-)
-
-
-def queue_summary_state(key, pdfs, state):
-    """Current/max/min/average depth and their delays for one interface."""
-    (interface,) = key
-    if state.exists:
-        (ls, lp, known, speed, has, cur, cur_speed, mx, mn, sm, n) = state.get
-        last = (ls, lp)
-    else:
-        ls = lp = None
-        known, speed, has, cur, cur_speed, mx, mn, sm, n = False, None, False, None, None, None, None, 0, 0
-        last = None
-    pdf = _sorted_new(pdfs, last)
-    for kind, seq, pos, depth, sp in zip(pdf["kind"], pdf["seq"], pdf["pos"], pdf["depth"], pdf["speed"]):
-        if kind == "v":
-            known, speed = True, _none(sp)
-            speed = None if speed is None else int(speed)
-        else:
-            d = int(depth)
-            has, cur, cur_speed = True, d, speed
-            mx = d if mx is None else max(mx, d)
-            mn = d if mn is None else min(mn, d)
-            sm += d
-            n += 1
-        ls, lp = int(seq), int(pos)
-    if ls is not None:
-        state.update((ls, lp, known, speed, has, cur, cur_speed, mx, mn, sm, n))
-    if not has or len(pdf) == 0:
-        return
-    avg = _trunc_div(sm, n)
-    yield pd.DataFrame(
-        [{
-            "device": interface.split(":", 1)[0],
-            "interface": interface,
-            "current_depth": cur,
-            "max_depth": mx,
-            "min_depth": mn,
-            "avg_depth": avg,
-            "current_latency_us": _latency(cur, cur_speed),
-            "max_latency_us": _latency(mx, speed),
-            "min_latency_us": _latency(mn, speed),
-            "avg_latency_us": _latency(avg, speed),
-        }]
-    )
+SUMMARY_COLUMNS = [
+    "device", "interface", "current_depth", "max_depth", "min_depth", "avg_depth",
+    "current_latency_us", "max_latency_us", "min_latency_us", "avg_latency_us",
+]
 
 
-# ---- enriched samples ------------------------------------------------------
+def _samples(rows: DataFrame) -> DataFrame:
+    return rows.where("kind = 's'").select("seq", "pos", "timestamp", "ts", "interface", "queue_depth")
 
-LATENCY_STATE = T.StructType(
-    [T.StructField("last_seq", L), T.StructField("last_pos", L), T.StructField("speed", L)]
-)
 
-LATENCY_OUT = T.StructType(
-    [
-        T.StructField("seq", L), T.StructField("pos", T.IntegerType()), T.StructField("ts", T.TimestampType()),
-        T.StructField("interface", S_), T.StructField("queue_depth", L),
-        T.StructField("speed", L), T.StructField("latency_us", D),
-    ]
-)
+def _speeds(rows: DataFrame, path: str, batch_id: int) -> DataFrame:
+    """Adds the batch's speed announcements to the log at ``path`` and returns all so far."""
+    sinks.write_batch(rows.where("kind = 'v'").select("interface", "seq", "pos", "speed"), path, batch_id)
+    return rows.sparkSession.read.parquet(path).where(F.col("batch_id") <= batch_id).drop("batch_id")
 
 
-def sample_latency_state(key, pdfs, state):
-    """Each new sample of one interface priced at the speed known when it arrived."""
-    (interface,) = key
-    if state.exists:
-        ls, lp, speed = state.get
-        last = (ls, lp)
-    else:
-        ls = lp = speed = None
-        last = None
-    pdf = _sorted_new(pdfs, last)
-    out = []
-    for kind, seq, pos, ts, depth, sp in zip(pdf["kind"], pdf["seq"], pdf["pos"], pdf["ts"], pdf["depth"], pdf["speed"]):
-        if kind == "v":
-            speed = _none(sp)
-            speed = None if speed is None else int(speed)
-        else:
-            out.append({
-                "seq": int(seq), "pos": int(pos), "ts": ts, "interface": interface, "queue_depth": int(depth),
-                "speed": speed, "latency_us": _latency(int(depth), speed),
-            })
-        ls, lp = int(seq), int(pos)
-    if ls is not None:
-        state.update((ls, lp, speed))
-    if out:
-        yield pd.DataFrame(out, columns=[f.name for f in LATENCY_OUT.fields])
+def _merged(new: DataFrame, path: str, batch_id: int) -> DataFrame:
+    """The batch's rows and those that the batch before kept at ``path``."""
+    return new if batch_id == 0 else new.unionByName(new.sparkSession.read.parquet(sinks.batch_folder(path, batch_id - 1)))
 
 
-# ---- queue series ----------------------------------------------------------
+def _kept(df: DataFrame, path: str, batch_id: int, touched: DataFrame) -> DataFrame:
+    """Writes ``df`` as what the batch leaves at ``path``; returns the rows of ``touched`` interfaces."""
+    sinks.write_batch(df, path, batch_id)
+    return df.sparkSession.read.parquet(sinks.batch_folder(path, batch_id)).join(touched, "interface", "left_semi")
 
-SERIES_N = 300
-SLOT_US = 1_000_000
 
-QUEUE_SERIES_STATE = T.StructType(
-    [
-        T.StructField("last_seq", L), T.StructField("last_pos", L), T.StructField("speed", L),
-        T.StructField("depths", T.ArrayType(L)), T.StructField("latencies", T.ArrayType(D)),
-        T.StructField("base_sum", L), T.StructField("base_n", L),
-        T.StructField("slots", T.ArrayType(L)), T.StructField("slot_sums", T.ArrayType(L)),
-        T.StructField("slot_ns", T.ArrayType(L)),
-    ]
-)
+def update_summary(rows: DataFrame, path: str, batch_id: int) -> None:
+    """Depth statistics and the delays they imply, for interfaces with new rows."""
+    speeds = _speeds(rows, f"{path}_speeds", batch_id)
+    stats = _merged(Q.depth_stats(_samples(rows)), f"{path}_stats", batch_id)
+    stats = _kept(Q.merge_depth_stats(stats), f"{path}_stats", batch_id, rows.select("interface"))
+    priced = Q.price_depth_stats(stats, speeds)
+    for name in ("current", "max", "min", "avg"):
+        priced = priced.withColumnRenamed(f"{name}_us", f"{name}_latency_us")
+    sinks.write_batch(priced.select(*SUMMARY_COLUMNS), path, batch_id)
 
-QUEUE_SERIES_OUT = T.StructType(
-    [
-        T.StructField("interface", S_), T.StructField("depth", T.ArrayType(L)),
-        T.StructField("latency", T.ArrayType(D)), T.StructField("running_avg", T.ArrayType(L)),
-    ]
-)
 
+def append_latency(rows: DataFrame, path: str, batch_id: int) -> None:
+    """The batch's samples with the speed announced before them and their delay.
 
-def _pad(values: list, n: int, zero) -> list:
-    return list(values) + [zero] * max(0, n - len(values))
-
-
-def _trunc_div(a: int, b: int) -> int:
-    q = abs(a) // b
-    return q if a >= 0 else -q
-
-
-def queue_series_state(key, pdfs, state, n: int = SERIES_N, slot_us: int = SLOT_US):
-    """Last n depths and delays, and the running average per time slot, of one interface.
-
-    Running averages are exact under late samples: the state keeps the last
-    n slots' sums and counts plus the total of every older slot, so a sample
-    landing in any earlier slot updates all later points correctly.
+    Earlier samples that an announcement in this batch precedes are written again
+    with the speed that now holds for them.
     """
-    (interface,) = key
-    if state.exists:
-        ls, lp, speed, depths, lats, base_sum, base_n, slots, sums, ns = state.get
-        depths, lats, slots, sums, ns = list(depths), list(lats), list(slots), list(sums), list(ns)
-        last = (ls, lp)
-    else:
-        ls = lp = speed = None
-        depths, lats, slots, sums, ns = [], [], [], [], []
-        base_sum = base_n = 0
-        last = None
-    pdf = _sorted_new(pdfs, last)
-    touched = False
-    for kind, seq, pos, t, depth, sp in zip(pdf["kind"], pdf["seq"], pdf["pos"], pdf["timestamp"], pdf["depth"], pdf["speed"]):
-        if kind == "v":
-            speed = _none(sp)
-            speed = None if speed is None else int(speed)
-        else:
-            touched = True
-            d = int(depth)
-            depths.append(d)
-            lats.append(_latency(d, speed))
-            if len(depths) > n:
-                depths.pop(0)
-                lats.pop(0)
-            t = int(t)
-            slot = t - (t % slot_us)
-            if slot in slots:
-                i = slots.index(slot)
-                sums[i] += d
-                ns[i] += 1
-            elif len(slots) >= n and slot < slots[0]:
-                base_sum += d
-                base_n += 1
-            else:
-                i = int(np.searchsorted(np.array(slots, dtype=np.int64), slot)) if slots else 0
-                slots.insert(i, slot)
-                sums.insert(i, d)
-                ns.insert(i, 1)
-                if len(slots) > n:
-                    base_sum += sums.pop(0)
-                    base_n += ns.pop(0)
-                    slots.pop(0)
-        ls, lp = int(seq), int(pos)
-    if ls is not None:
-        state.update((ls, lp, speed, depths, lats, base_sum, base_n, slots, sums, ns))
-    if not touched:
-        return
-    run, cs, cn = [], base_sum, base_n
-    for s_, c_ in zip(sums, ns):
-        cs += s_
-        cn += c_
-        run.append(_trunc_div(cs, cn))
-    yield pd.DataFrame(
-        [{
-            "interface": interface,
-            "depth": _pad(depths, n, 0),
-            "latency": _pad(lats, n, 0.0),
-            "running_avg": _pad(run, n, 0),
-        }]
+    speeds = _speeds(rows, f"{path}_speeds", batch_id)
+    samples = _samples(rows).drop("timestamp")
+    if batch_id > 0:
+        changed = rows.where("kind = 'v'").groupBy("interface").agg(F.min("seq").alias("since"))
+        first = changed.agg(F.min("since")).first()[0]
+        if first is not None:
+            earlier = rows.sparkSession.read.parquet(path).where((F.col("batch_id") < batch_id) & (F.col("seq") > first))
+            earlier = earlier.join(changed, "interface").where("seq > since").dropDuplicates(["seq", "pos"])
+            samples = samples.unionByName(earlier.select(samples.columns))
+    priced = Q.sample_latency(samples, speeds).withColumn("pos", F.col("pos").cast("int"))
+    sinks.write_batch(priced, path, batch_id)
+
+
+def update_queue_series(rows: DataFrame, path: str, batch_id: int, n: int = SR.DEFAULT_N) -> None:
+    """The last n depths, delays and running averages of interfaces with new rows."""
+    speeds = _speeds(rows, f"{path}_speeds", batch_id)
+    touched, samples = rows.select("interface"), _samples(rows)
+    last = last_n(_merged(samples.drop("timestamp", "ts"), f"{path}_last", batch_id), "interface", ["seq", "pos"], n)
+    last = _kept(last, f"{path}_last", batch_id, touched)
+    slots = SR.merge_slots(_merged(SR.slot_sums(samples), f"{path}_slots", batch_id), n)
+    slots = _kept(slots, f"{path}_slots", batch_id, touched)
+    series = (
+        SR.depth_series(last, n).withColumnRenamed("series", "depth")
+        .join(SR.latency_series(last, speeds, n).withColumnRenamed("series", "latency"), "interface")
+        .join(SR.running_avg_of_slots(slots, n).withColumnRenamed("series", "running_avg"), "interface")
     )
+    sinks.write_batch(series, path, batch_id)
 
 
-# ---- traffic series --------------------------------------------------------
-
-TRAFFIC_SERIES_COLUMNS = {
-    "tx_drops": "txdroppkt", "rx_drops": "rxdroppkt", "tx_pps": "txpps", "rx_pps": "rxpps",
-    "tx_bps": "txbps", "rx_bps": "rxbps", "tx_pkts": "txpkt", "rx_pkts": "rxpkt", "rx_crc": "rxcrcerr",
-}
-
-TRAFFIC_SERIES_STATE = T.StructType(
-    [T.StructField("last_seq", L), T.StructField("last_pos", L)]
-    + [T.StructField(c, T.ArrayType(L)) for c in TRAFFIC_SERIES_COLUMNS]
-)
-
-TRAFFIC_SERIES_OUT = T.StructType(
-    [T.StructField("interface", S_)] + [T.StructField(c, T.ArrayType(L)) for c in TRAFFIC_SERIES_COLUMNS]
-)
-
-
-def traffic_series_state(key, pdfs, state, n: int = SERIES_N):
-    """Last n raw values of the nine traffic metrics of one interface."""
-    (interface,) = key
-    cols = list(TRAFFIC_SERIES_COLUMNS)
-    if state.exists:
-        st = state.get
-        ls, lp = st[0], st[1]
-        bufs = {c: list(v) for c, v in zip(cols, st[2:])}
-        last = (ls, lp)
-    else:
-        ls = lp = None
-        bufs = {c: [] for c in cols}
-        last = None
-    pdf = _sorted_new(pdfs, last)
-    if len(pdf) == 0:
-        return
-    for c in cols:
-        bufs[c] = (bufs[c] + [int(x) for x in pdf[TRAFFIC_SERIES_COLUMNS[c]]])[-n:]
-    ls, lp = int(pdf["seq"].iloc[-1]), int(pdf["pos"].iloc[-1])
-    state.update((ls, lp, *[bufs[c] for c in cols]))
-    yield pd.DataFrame([{"interface": interface, **{c: _pad(bufs[c], n, 0) for c in cols}}])
-
-
-
-# Ship these functions to Python workers by value, so executors need only
-# pandas and numpy, not this package.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
+def update_traffic_series(rows: DataFrame, path: str, batch_id: int, n: int = SR.DEFAULT_N) -> None:
+    """The last n values of each traffic chart of interfaces with new rows."""
+    new = rows.select("interface", "seq", "pos", *TRAFFIC_METRICS)
+    last = last_n(_merged(new, f"{path}_last", batch_id), "interface", ["seq", "pos"], n)
+    last = _kept(last, f"{path}_last", batch_id, rows.select("interface"))
+    sinks.write_batch(SR.traffic_series(last, n), path, batch_id)

@@ -96,7 +96,7 @@ def test_queue_monitor_survives_restart(spark, tmp):
 
 def test_sample_latency_survives_restart(spark, tmp):
     out = _replay_twice(spark, "queue_feed", streams.start_stream_latency, tmp)
-    _same(spark.read.parquet(f"{out}/latency").drop("batch_id"), jobs.sample_latency(spark, data_dir(FOLDER)))
+    _same(streams.read_latency(spark, out), jobs.sample_latency(spark, data_dir(FOLDER)))
 
 
 def test_queue_series_survive_restart(spark, tmp):
@@ -120,14 +120,12 @@ def test_traffic_windows_survive_restart(spark, tmp):
     d = data_dir(FOLDER)
     windows = sinks.read_latest(spark, f"{out}/windows", ["window_start", "interface"])
     batch = jobs.traffic_window_sums(spark, d)
-    # Rows more than a day behind the stream's event time may be dropped;
-    # every window the stream kept must equal the batch window.
-    joined = windows.join(batch.select("window_start", "interface"), ["window_start", "interface"], "left_anti")
-    assert joined.count() == 0
-    _same(windows, batch.join(windows.select("window_start", "interface"), ["window_start", "interface"]))
+    assert batch.count() > 0
+    _same(windows, batch)
 
 
-@pytest.mark.parametrize("name, batch", [("traffic_monitor_snapshot", "traffic_snapshot"), ("device_catalog_stream", "device_catalog")])
+@pytest.mark.parametrize("name, batch", [("traffic_monitor_snapshot", "traffic_snapshot"), ("device_catalog_stream", "device_catalog"),
+                                         ("stream_sliding_depth_sum", "sliding_depth_sum")])
 def test_streamed_tables_equal_their_batch_form(spark, name, batch):
     got, want = getattr(streams, name)(spark, data_dir(FOLDER)), getattr(jobs, batch)(spark, data_dir(FOLDER))
     assert want.count() > 0
