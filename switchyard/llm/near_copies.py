@@ -54,6 +54,23 @@ def shingle_counts(docs: DataFrame, width: int, lower: bool = True) -> DataFrame
     return docs.select("doc_id", "text").mapInArrow(run, "doc_id long, n_shingles long, set_id long")
 
 
+def _met_in_block(key: np.ndarray, doc: np.ndarray) -> pa.RecordBatch:
+    """One row per key, with the smallest text that has it, and one per text that met a smaller one.
+
+    A key that many texts share so leaves a block once. Rows of the second kind
+    name their ``hub`` and need no key; a hash of the text spreads them over tasks.
+    """
+    order = np.lexsort((doc, key))
+    key, doc = key[order], doc[order]
+    new = np.ones(len(key), bool)
+    new[1:] = key[1:] != key[:-1]
+    least = doc[np.flatnonzero(new)[np.cumsum(new) - 1]]
+    met = np.unique(np.stack([doc, least], axis=1)[doc != least], axis=0)
+    keys = np.concatenate([key[new], mix(met[:, 0].astype(np.uint64))]).view(np.int64)
+    hub = pa.concat_arrays([pa.nulls(int(new.sum()), pa.int64()), pa.array(met[:, 1], pa.int64())])
+    return pa.record_batch([pa.array(keys), pa.array(np.concatenate([doc[new], met[:, 0]])), hub], ["key", "doc_id", "hub"])
+
+
 def _meeting_keys(docs: DataFrame, width: int, percent: int, lower: bool) -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -63,9 +80,9 @@ def _meeting_keys(docs: DataFrame, width: int, percent: int, lower: bool) -> Dat
                 first[np.unique(_set_ids(elements, size), return_index=True)[1]] = True
                 keep = first[owner]
                 row, key = set_keys(elements[keep], owner[keep], len(size), percent)
-                yield pa.record_batch([pa.array(key.view(np.int64)), pa.array(ids.to_numpy()[row])], ["key", "doc_id"])
+                yield _met_in_block(key, ids.to_numpy()[row])
 
-    return docs.select("doc_id", "text").mapInArrow(run, "key long, doc_id long")
+    return docs.select("doc_id", "text").mapInArrow(run, "key long, doc_id long, hub long")
 
 
 def _links(elements: np.ndarray, owner: np.ndarray, size: np.ndarray, percent: int, part: np.ndarray | None) -> list[tuple[int, int]]:
@@ -177,7 +194,8 @@ def near_copy_groups(docs: DataFrame, width: int = 5, percent: int = 80, lower:
     firsts = saved(firsts, "equal-sets")
 
     met = _meeting_keys(docs, width, percent, lower)
-    met = met.withColumn("hub", F.min("doc_id").over(Window.partitionBy("key"))).where("hub <> doc_id")
+    least = F.min(F.when(F.col("hub").isNull(), F.col("doc_id"))).over(Window.partitionBy("key"))
+    met = met.withColumn("hub", F.coalesce("hub", least)).where("hub <> doc_id")
     met = saved(met.select("doc_id", "hub").distinct(), "met")
     ends = met.join(firsts, "doc_id").select("hub", F.col("first_id").alias("a"))
     ends = ends.join(firsts.withColumnRenamed("doc_id", "hub"), "hub").select("a", F.col("first_id").alias("b"))
