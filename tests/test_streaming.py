@@ -16,6 +16,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from switchyard import jobs
+from switchyard.operators import series
 from switchyard.streaming import jobs as streams
 from switchyard.streaming import sinks
 
@@ -124,9 +125,17 @@ def test_traffic_windows_survive_restart(spark, tmp):
     _same(windows, batch)
 
 
-@pytest.mark.parametrize("name, batch", [("traffic_monitor_snapshot", "traffic_snapshot"), ("device_catalog_stream", "device_catalog"),
-                                         ("stream_sliding_depth_sum", "sliding_depth_sum")])
+@pytest.mark.parametrize("name, batch", [("traffic_monitor_snapshot", "traffic_snapshot"), ("device_catalog_stream", "device_catalog")])
 def test_streamed_tables_equal_their_batch_form(spark, name, batch):
     got, want = getattr(streams, name)(spark, data_dir(FOLDER)), getattr(jobs, batch)(spark, data_dir(FOLDER))
     assert want.count() > 0
     _same(got.select(want.columns), want)
+
+
+def test_streamed_depth_sums_equal_batch_slots(spark, tmp):
+    """The per-second sums that sliding windows are expanded from."""
+    feed = streams.feed_stream(spark, streams.table_glob(data_dir(FOLDER), "queue_feed"))
+    streams.await_all([streams.start_stream_sliding_depth_sum(feed, f"{tmp}/out", f"{tmp}/ck", {"availableNow": True})])
+    want = series.slot_sums(jobs.queue_samples(spark, data_dir(FOLDER)).withColumn("timestamp", F.unix_micros("ts")))
+    assert want.count() > 0
+    _same(sinks.read_latest(spark, f"{tmp}/out/slots", ["interface", "slot"]), want)
