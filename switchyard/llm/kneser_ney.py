@@ -1,14 +1,13 @@
 """Character language models with Kneser-Ney smoothing, one per language.
 
-Spark counts the character n-grams of all training text. Models are kept as
-sorted arrays of 64-bit n-gram hashes with log probabilities beside them, so a
-batch of text is scored by binary search. A model reads words on their own: the
-context of a character is what precedes it in its word, at most four
-characters. So each distinct word of a batch is scored once.
-
-An n-gram rarer than ``floor`` of all counted characters is left to the
-shorter n-grams, so all models together hold at most 1 / ``floor`` n-grams of
-full length, however large the corpus is.
+Spark counts the character n-grams of all training text, and keeps every one of
+them in tables from which it also takes discounts and probabilities. A model
+reads words on their own: the context of a character is what precedes it in its
+word, at most four characters. So each distinct word of a batch is scored once.
+
+The n-grams that make up most of the text are sent to all tasks with their log
+probabilities, as sorted arrays. A text lists what it has of others, and joins
+add these from the tables. Which n-grams are sent changes the work, not the result.
 """
 
 from __future__ import annotations
@@ -18,13 +17,14 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, functions as F
+from pyspark.sql import Column, DataFrame, functions as F
 
+from switchyard.llm.tables import saved
 from switchyard.llm.words import Texts, distinct, hash_spans
 
 ORDER = 5
 BITS = 12  # of a character's hash; five of them fit one 64-bit number
-FLOOR = 2e-7
+SENT = 4_000_000  # most log probabilities sent to all tasks
 BLOCK = 12_000_000  # bytes of text whose distinct words are scored together
 
 
@@ -64,88 +64,169 @@ def vocabulary(texts: Texts, start: np.ndarray, end: np.ndarray, hashes: np.ndar
     return Vocabulary(grams, gram, word, token, len(first))
 
 
-def gram_rows(texts: Texts, start: np.ndarray, end: np.ndarray, text: np.ndarray, language: np.ndarray) -> Iterator[pa.RecordBatch]:
-    """(language, gram, n) for the given words; ``language`` names each text's language."""
+GRAMS = "language string, gram long, n long, seen long"
+
+
+def gram_rows(texts: Texts, start: np.ndarray, end: np.ndarray, text: np.ndarray, language: np.ndarray, teaches: np.ndarray | None = None) -> Iterator[pa.RecordBatch]:
+    """Counts of n-grams in the given words, as ``GRAMS``; ``language`` names each text's language.
+
+    ``seen`` counts them in all words, and ``n`` in those marked by ``teaches``.
+    """
     hashes = hash_spans(texts.data, start, end)
     for name in sorted(set(language)):
         use = (language == name)[text]
         if not use.any():
             continue
         v = vocabulary(texts, start[use], end[use], hashes[use])
-        n = np.bincount(v.gram, np.bincount(v.token, minlength=v.size)[v.word]).astype(np.int64)
-        yield pa.record_batch([pa.array([name] * len(n)), pa.array(v.grams.view(np.int64)), pa.array(n)], ["language", "gram", "n"])
+        seen = n = np.bincount(v.gram, np.bincount(v.token, minlength=v.size)[v.word]).astype(np.int64)
+        if teaches is not None:
+            n = np.bincount(v.gram, np.bincount(v.token[teaches[use]], minlength=v.size)[v.word]).astype(np.int64)
+        yield pa.record_batch([pa.array([name] * len(n)), pa.array(v.grams.view(np.int64)), pa.array(n), pa.array(seen)], ["language", "gram", "n", "seen"])
 
 
-def _discounts(n: np.ndarray, modified: bool) -> np.ndarray:
-    """What is taken from counts of 0, 1, 2 and 3 or more."""
-    n1, n2, n3, n4 = (max(1, int((n == k).sum())) for k in (1, 2, 3, 4))
+def _last(k: int) -> Column:
+    return F.col("gram").bitwiseAND(F.lit((1 << BITS * k) - 1))
+
+
+def _discount(modified: bool) -> Column:
+    """What is taken from a count ``n``, given how many n-grams of its length occur 1 to 4 times."""
+    n1, n2, n3, n4 = (F.greatest(F.col(f"n{i}"), F.lit(1)) for i in (1, 2, 3, 4))
     y = n1 / (n1 + 2 * n2)
     if not modified:
-        return np.array([0, y, y, y])
-    return np.clip([0, 1 - 2 * y * n2 / n1, 2 - 3 * y * n3 / n2, 3 - 4 * y * n4 / n3], [0, 0.1, 0.1, 0.1], [0, 0.95, 1.9, 2.9])
+        return y
+
+    def within(x: Column, most: float) -> Column:
+        return F.least(F.greatest(x, F.lit(0.1)), F.lit(most))
+
+    one, two, more = within(1 - 2 * y * n2 / n1, 0.95), within(2 - 3 * y * n3 / n2, 1.9), within(3 - 4 * y * n4 / n3, 2.9)
+    return F.when(F.col("n") == 1, one).when(F.col("n") == 2, two).otherwise(more)
+
+
+class Models:
+    """The n-grams of all languages and lengths, as tables, from counted rows ``GRAMS``."""
+
+    def __init__(self, rows: DataFrame, modified: bool = True):
+        self.counts = saved(rows.groupBy("language", "gram").agg(F.sum("n").alias("n"), F.sum("seen").alias("seen")), "grams")
+        longest = self.counts.where("n > 0").select(F.lit(ORDER).alias("k"), "language", "gram", "n")
+        # A shorter n-gram counts in how many different contexts it occurs.
+        ends = F.explode(F.array(*(F.struct(F.lit(k).alias("k"), _last(k).alias("gram")) for k in range(2, ORDER + 1)))).alias("end")
+        ends = longest.select("language", ends).select("language", "end.*").distinct()
+        shorter = F.expr(f"gram & (shiftleft(1L, {BITS} * (k - 1)) - 1)").alias("gram")
+        shorter = ends.select((F.col("k") - 1).alias("k"), "language", shorter).groupBy("k", "language", "gram").agg(F.count("*").alias("n"))
+        grams = saved(longest.union(shorter), "grams")
+        few = grams.groupBy("k", "language").agg(*(F.count_if(F.col("n") == i).alias(f"n{i}") for i in (1, 2, 3, 4)))
+        grams = grams.join(F.broadcast(few), ["k", "language"]).withColumn("taken", F.least(_discount(modified), F.col("n")))
+        self.grams = saved(grams.select("k", "language", "gram", "n", "taken"), "grams")
+        total, taken = F.sum("n"), F.greatest(F.sum("taken"), F.lit(1e-9))
+        contexts = self.grams.groupBy("k", "language", F.shiftright("gram", BITS).alias("context"))
+        self.contexts = saved(contexts.agg(total.alias("total"), (taken / total).alias("left")), "grams")
+
+    def languages(self) -> list[str]:
+        return sorted(r[0] for r in self.contexts.where("k = 1").select("language").distinct().collect())
+
+    def log_probability(self, asked: DataFrame) -> DataFrame:
+        """(language, gram, logp) for distinct rows (language, gram): of the last character, given those before it."""
+        asked, found = saved(asked, "grams"), None
+        for k in range(1, ORDER + 1):
+            rows = asked.select("language", _last(k).alias("gram")).distinct()
+            rows = rows.withColumn("context", F.shiftright("gram", BITS))
+            if found is None:
+                rows = rows.withColumn("p", F.lit(1.0 / (1 << BITS)))
+            else:
+                rows = rows.withColumn("end", _last(k - 1)).join(found.withColumnRenamed("gram", "end"), ["language", "end"])
+            rows = rows.join(self.grams.where(F.col("k") == k).drop("k"), ["language", "gram"], "left")
+            rows = rows.join(self.contexts.where(F.col("k") == k).drop("k"), ["language", "context"], "left")
+            own = F.coalesce(F.col("n") - F.col("taken"), F.lit(0.0)) / F.col("total")
+            found = rows.select("language", "gram", F.coalesce(own + F.col("left") * F.col("p"), F.col("p")).alias("p"))
+        return found.select("language", "gram", F.log("p").alias("logp"))
+
+    def frequent(self, names: list[str] | None = None) -> dict[str, Frequent]:
+        """The n-grams seen most, by language; or, for ``names``, one set with a column for each of these languages."""
+        seen = self.counts if names is None else self.counts.groupBy("gram").agg(F.sum("seen").alias("seen"))
+        seen = seen.withColumn("size", F.floor(F.log2("seen") * 8))
+        room, least = SENT // len(names or [""]), None
+        for size, n in sorted(map(tuple, seen.groupBy("size").count().collect()), reverse=True):
+            room -= n
+            if room < 0:
+                break
+            least = size
+        seen = seen.where(F.col("size") >= least if least is not None else F.lit(False))
+        asked = seen.select("language", "gram") if names is None else seen.select(_each(names), "gram")
+        found = self.log_probability(asked).toArrow()
+        language = found.column("language").combine_chunks().dictionary_encode()
+        gram, logp = found.column("gram").to_numpy().view(np.uint64), found.column("logp").to_numpy()
+        order = np.lexsort((gram, language.indices.to_numpy()))
+        ends = np.cumsum(np.bincount(language.indices.to_numpy(), minlength=len(language.dictionary)))[:-1]
+        parts = dict(zip(language.dictionary.to_pylist(), np.split(order, ends)))
+        if names is None:
+            return {name: Frequent(gram[at], logp[at][None]) for name, at in parts.items()}
+        return {"": Frequent(gram[parts[names[0]]], np.stack([logp[parts[name]] for name in names]))} if parts else {}
+
+    def complete(self, scored: DataFrame, names: list[str] | None = None) -> DataFrame:
+        """``scored`` with the n-grams in ``rare`` added to the sums in ``logp``, and without ``rare``.
+
+        The sums are for each of ``names``, or else for the row's own ``language``.
+        """
+        scored = saved(scored.withColumn("row", F.monotonically_increasing_id()), "text-scores")
+        key = ["gram"] if names else ["language", "gram"]
+        rare = scored.where("size(rare) > 0").select("row", *key[:-1], F.inline("rare"))
+        if rare.isEmpty():
+            return scored.drop("rare", "row")
+        asked = rare.select(key).distinct()
+        logp = self.log_probability(asked.select(_each(names), "gram") if names else asked)
+        logp = logp.groupBy(key).agg(F.array_sort(F.collect_list(F.struct("language", "logp"))).alias("found"))
+        sums = F.array(*(F.sum(F.col("n") * F.col("found")[i]["logp"]) for i in range(len(names or [""]))))
+        more = rare.join(logp, key).groupBy("row").agg(sums.alias("more"))
+        both = F.when(F.col("more").isNull(), F.col("logp")).otherwise(F.zip_with("logp", "more", lambda a, b: a + b))
+        return scored.drop("rare").join(more, "row", "left").withColumn("logp", both).drop("more", "row")
+
+
+def _each(names: list[str]) -> Column:
+    return F.explode(F.array(*map(F.lit, names))).alias("language")
 
 
-class Model:
-    """One language's n-grams by length: sorted hashes, log probabilities, and contexts' back-off weights."""
+@dataclass
+class Frequent:
+    """Sorted n-grams, and their log probabilities in one or more languages."""
 
-    def __init__(self, gram: np.ndarray, n: np.ndarray, modified: bool = True):
-        self.grams, self.logp, self.contexts, self.backoff = {}, {}, {}, {}
-        counted = {ORDER: (gram, n.astype(float))}
-        for k in range(ORDER - 1, 0, -1):
-            # A shorter n-gram counts in how many different contexts it occurs.
-            suffix, n = np.unique(counted[k + 1][0] & np.uint64((1 << BITS * k) - 1), return_counts=True)
-            counted[k] = (suffix, n.astype(float))
-        shorter = np.zeros(0)
-        for k in range(1, ORDER + 1):
-            gram, n = counted[k]
-            order = np.argsort(gram)
-            gram, n = gram[order], n[order]
-            context, where = np.unique(gram >> np.uint64(BITS), return_inverse=True)
-            total = np.bincount(where, n)
-            take = np.minimum(_discounts(n, modified)[np.minimum(n, 3).astype(int)], n)
-            left = np.maximum(np.bincount(where, take), 1e-9) / total
-            if k == 1:
-                base = 1.0 / (1 << BITS)
-            else:
-                at = np.searchsorted(self.grams[k - 1], gram & np.uint64((1 << BITS * (k - 1)) - 1))
-                base = shorter[at]
-            shorter = (n - take) / total[where] + left[where] * base
-            self.grams[k], self.logp[k] = gram, np.log(shorter).astype(np.float32)
-            self.contexts[k], self.backoff[k] = context, np.log(left).astype(np.float32)
-
-    def log_probability(self, gram: np.ndarray) -> np.ndarray:
-        """Of the last character of each n-gram, given those before it."""
-        out = np.zeros(len(gram), np.float64)
-        rest = np.arange(len(gram))
-        for k in range(ORDER, 0, -1):
-            now = gram[rest] & np.uint64((1 << BITS * k) - 1)
-            at = np.minimum(np.searchsorted(self.grams[k], now), len(self.grams[k]) - 1)
-            seen = self.grams[k][at] == now
-            out[rest[seen]] += self.logp[k][at[seen]]
-            rest, now = rest[~seen], now[~seen] >> np.uint64(BITS)
-            if not len(rest):
-                return out
-            at = np.minimum(np.searchsorted(self.contexts[k], now), len(self.contexts[k]) - 1)
-            known = self.contexts[k][at] == now
-            out[rest[known]] += self.backoff[k][at[known]]
-        out[rest] -= np.log(1 << BITS)
-        return out
-
-
-def fit(grams: DataFrame, floor: float = FLOOR, modified: bool = True) -> dict[str, Model]:
-    """Models by language from counted rows (language, gram, n)."""
-    counts = grams.groupBy("language", "gram").agg(F.sum("n").alias("n"))
-    least = (grams.agg(F.sum("n")).first()[0] or 0) * floor
-    found = counts.where(F.col("n") >= least).toArrow()
-    language = np.array(found.column("language").to_pylist(), object)
-    gram = found.column("gram").to_numpy().view(np.uint64)
-    n = found.column("n").to_numpy()
-    return {name: Model(gram[language == name], n[language == name], modified) for name in sorted(set(language))}
-
-
-def cross_entropy(v: Vocabulary, text: np.ndarray, n_texts: int, model: Model) -> np.ndarray:
-    """Mean negative log probability of a character, for each text; 0 without words."""
-    size = np.bincount(v.word, minlength=v.size)
-    word = np.bincount(v.word, model.log_probability(v.grams)[v.gram], v.size)
-    total = np.bincount(text, size[v.token], n_texts)
-    return -np.bincount(text, word[v.token], n_texts) / np.maximum(total, 1)
+    grams: np.ndarray
+    logp: np.ndarray  # a row for each language
+
+
+SUMS = "n_chars long, logp array<double>, rare array<struct<gram: long, n: long>>"
+
+
+class Sums:
+    """Log probabilities summed over each text of a block, and the n-grams still to be added."""
+
+    def __init__(self, n_texts: int, languages: int = 1):
+        self.chars, self.logp = np.zeros(n_texts, np.int64), np.zeros((languages, n_texts))
+        self.rare = [(np.zeros(0, np.int64), np.zeros(0, np.uint64), np.zeros(0, np.int64))]
+
+    def add(self, v: Vocabulary, text: np.ndarray, frequent: Frequent | None) -> None:
+        n_texts = len(self.chars)
+        self.chars += np.bincount(text, np.bincount(v.word, minlength=v.size)[v.token], n_texts).astype(np.int64)
+        known = np.zeros(len(v.grams), bool)
+        if frequent is not None and len(frequent.grams):
+            at = np.minimum(np.searchsorted(frequent.grams, v.grams), len(frequent.grams) - 1)
+            known = frequent.grams[at] == v.grams
+            for total, logp in zip(self.logp, frequent.logp):
+                word = np.bincount(v.word, np.where(known, logp[at], 0.0)[v.gram], v.size)
+                total += np.bincount(text, word[v.token], n_texts)
+        left = np.flatnonzero(~known[v.gram])
+        if not len(left):
+            return
+        count = np.bincount(v.word[left], minlength=v.size)
+        first, count = (np.cumsum(count) - count)[v.token], count[v.token]
+        place = np.arange(count.sum()) - np.repeat(np.cumsum(count) - count - first, count)
+        both, n = np.unique(np.repeat(text, count) * len(v.grams) + v.gram[left[place]], return_counts=True)
+        self.rare.append((both // len(v.grams), v.grams[both % len(v.grams)], n))
+
+    def columns(self) -> list[pa.Array]:
+        """As ``SUMS``."""
+        text, gram, n = map(np.concatenate, zip(*self.rare))
+        order = np.argsort(text, kind="stable")
+        pairs = pa.StructArray.from_arrays([pa.array(gram[order].view(np.int64)), pa.array(n[order].astype(np.int64))], ["gram", "n"])
+        ends = np.searchsorted(text[order], np.arange(len(self.chars) + 1)).astype(np.int32)
+        starts = np.arange(len(self.chars) + 1, dtype=np.int32) * len(self.logp)
+        return [pa.array(self.chars), pa.ListArray.from_arrays(starts, self.logp.T.ravel()), pa.ListArray.from_arrays(ends, pairs)]

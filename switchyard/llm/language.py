@@ -16,6 +16,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, functions as F
 
 from switchyard.llm import kneser_ney as kn
+from switchyard.llm.tables import saved
 from switchyard.llm.words import hash_spans, text_blocks
 
 UNDETERMINED = "und"
@@ -29,34 +30,43 @@ def _grams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             yield from kn.gram_rows(texts, *texts.words(), language[i:j])
 
 
-def _predict(models):
+def _sums(frequent, languages: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        names = list(models.value)
         for batch in batches:
-            letters = pc.fill_null(pc.match_substring_regex(batch.column("text"), r"\p{L}"), False).to_numpy(zero_copy_only=False)
+            letters = pc.fill_null(pc.match_substring_regex(batch.column("text"), r"\p{L}"), False)
             for i, j, texts in text_blocks(batch.column("text"), kn.BLOCK):
                 start, end, text = texts.words()
-                entropy = np.zeros((max(1, len(names)), j - i))
+                sums = kn.Sums(j - i, languages)
                 if len(start):
-                    v = kn.vocabulary(texts, start, end, hash_spans(texts.data, start, end))
-                    for row, name in enumerate(names):
-                        entropy[row] = kn.cross_entropy(v, text, j - i, models.value[name])
-                best = entropy.argmin(0)
-                odds = np.exp(-SHARPNESS * (entropy - entropy.min(0)))
-                known = letters[i:j] & bool(names)
+                    sums.add(kn.vocabulary(texts, start, end, hash_spans(texts.data, start, end)), text, frequent.value.get(""))
                 yield pa.record_batch(
-                    [
-                        batch.column("doc_id").slice(i, j - i),
-                        pa.array([names[b] if k else UNDETERMINED for b, k in zip(best, known)], pa.string()),
-                        pa.array(np.where(known, 1 / odds.sum(0), 0.0)),
-                        pa.array(entropy.min(0)),
-                    ],
-                    ["doc_id", "lang_pred", "score", "cross_entropy"],
+                    [*(c.slice(i, j - i) for c in (batch.column("doc_id"), batch.column("teaches"), letters)), *sums.columns()],
+                    ["doc_id", "teaches", "letters", "n_chars", "logp", "rare"],
                 )
 
     return run
 
 
+def _predict(texts: DataFrame, models: kn.Models) -> DataFrame:
+    """(doc_id, teaches, lang_pred, score, cross_entropy) of each text."""
+    names = models.languages()
+    known = F.col("letters") & F.lit(bool(names))
+    names = names or [UNDETERMINED]
+    frequent = texts.sparkSession.sparkContext.broadcast(models.frequent(names))
+    sums = texts.mapInArrow(_sums(frequent, len(names)), f"doc_id long, teaches boolean, letters boolean, {kn.SUMS}")
+    found = models.complete(sums, names).withColumn("entropy", F.transform("logp", lambda s: -s / F.greatest("n_chars", F.lit(1))))
+    found = found.withColumn("cross_entropy", F.array_min("entropy"))
+    best = F.element_at(F.array(*map(F.lit, names)), F.array_position("entropy", F.col("cross_entropy")).cast("int"))
+    odds = F.aggregate("entropy", F.lit(0.0), lambda s, e: s + F.exp(-SHARPNESS * (e - F.col("cross_entropy"))))
+    return found.select(
+        "doc_id",
+        "teaches",
+        F.when(known, best).otherwise(UNDETERMINED).alias("lang_pred"),
+        F.when(known, 1 / odds).otherwise(0.0).alias("score"),
+        "cross_entropy",
+    )
+
+
 def identify_languages(docs: DataFrame, training: DataFrame, sample: int = 5000, accepted: float = 0.999) -> DataFrame:
     """One row (doc_id, lang_pred, score, accepted) per document.
 
@@ -68,12 +78,11 @@ def identify_languages(docs: DataFrame, training: DataFrame, sample: int = 5000,
     cross-entropy that this share of a language's texts stay below, plus a tenth.
     """
     training = training.where("text is not null and lang is not null").select(F.col("doc_id").cast("long"), "text", "lang")
-    grams = training.mapInArrow(_grams, "language string, gram long, n long")
-    models = docs.sparkSession.sparkContext.broadcast(kn.fit(grams, modified=False))
-    run, schema = _predict(models), "doc_id long, lang_pred string, score double, cross_entropy double"
+    models = kn.Models(training.mapInArrow(_grams, kn.GRAMS), modified=False)
     every = max(1, training.count() // sample)
-    usual = training.where(F.pmod(F.xxhash64("doc_id"), F.lit(every)) == 0).mapInArrow(run, schema)
-    limits = usual.groupBy("lang_pred").agg((F.percentile_approx("cross_entropy", accepted) * 1.1).alias("limit"))
-    found = docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(run, schema)
+    usual = training.where(F.pmod(F.xxhash64("doc_id"), F.lit(every)) == 0).select("doc_id", "text", F.lit(True).alias("teaches"))
+    asked = docs.select(F.col("doc_id").cast("long"), "text", F.lit(False).alias("teaches"))
+    found = saved(_predict(asked.union(usual), models), "languages")
+    limits = found.where("teaches").groupBy("lang_pred").agg((F.percentile_approx("cross_entropy", accepted) * 1.1).alias("limit"))
     fits = F.coalesce((F.col("cross_entropy") <= F.col("limit")) & (F.col("lang_pred") != UNDETERMINED), F.lit(False))
-    return found.join(limits, "lang_pred", "left").select("doc_id", "lang_pred", "score", fits.alias("accepted"))
+    return found.where("not teaches").join(limits, "lang_pred", "left").select("doc_id", "lang_pred", "score", fits.alias("accepted"))

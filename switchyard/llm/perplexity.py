@@ -85,33 +85,28 @@ def _reference_grams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBat
         language = _languages(batch)
         for i, j, texts in text_blocks(batch.column("text"), kn.BLOCK):
             start, end, text = texts.words()
-            use = _prose(texts, start) if len(start) else np.zeros(0, bool)
-            yield from kn.gram_rows(texts, start[use], end[use], text[use], language[i:j])
+            if len(start):
+                yield from kn.gram_rows(texts, start, end, text, language[i:j], _prose(texts, start))
 
 
-def prose_models(docs: DataFrame) -> dict[str, kn.Model]:
-    return kn.fit(docs.select("text", "lang").mapInArrow(_reference_grams, "language string, gram long, n long"))
+SCORED = f"doc_id long, n_words long, word_chars long, n_symbols long, n_dup_lines long, n_repeat_words long, language string, {kn.SUMS}"
 
 
-SCORED = "doc_id long, n_words long, word_chars long, n_symbols long, n_dup_lines long, n_repeat_words long, language string, cross_entropy double"
-
-
-def _scores(models):
+def _scores(frequent):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             language, ids = _languages(batch), batch.column("doc_id")
             for i, j, texts in text_blocks(batch.column("text"), kn.BLOCK):
                 start, end, text = texts.words()
                 hashes = hash_spans(texts.data, start, end)
-                counts, entropy = text_counts(texts, start, end, text, hashes), np.zeros(j - i)
+                counts, sums = text_counts(texts, start, end, text, hashes), kn.Sums(j - i)
                 for name in set(language[i:j]):
                     use = (language[i:j] == name)[text]
-                    if name in models.value and use.any():
-                        v = kn.vocabulary(texts, start[use], end[use], hashes[use])
-                        entropy += kn.cross_entropy(v, text[use], j - i, models.value[name])
+                    if use.any():
+                        sums.add(kn.vocabulary(texts, start[use], end[use], hashes[use]), text[use], frequent.value.get(name))
                 yield pa.record_batch(
-                    [ids.slice(i, j - i), *map(pa.array, counts.values()), pa.array(language[i:j].tolist(), pa.string()), pa.array(entropy)],
-                    ["doc_id", *counts, "language", "cross_entropy"],
+                    [ids.slice(i, j - i), *map(pa.array, counts.values()), pa.array(language[i:j].tolist(), pa.string()), *sums.columns()],
+                    ["doc_id", *counts, "language", "n_chars", "logp", "rare"],
                 )
 
     return run
@@ -129,8 +124,10 @@ def quality_rules(docs: DataFrame, band: float = 2.8) -> DataFrame:
     the median of the documents in their language that pass.
     """
     docs = docs.where("doc_id is not null").select(F.col("doc_id").cast("long"), "text", "lang")
-    models = docs.sparkSession.sparkContext.broadcast(prose_models(docs))
-    scored = saved(docs.mapInArrow(_scores(models), SCORED).dropDuplicates(["doc_id"]), "text-scores")
+    models = kn.Models(docs.select("text", "lang").mapInArrow(_reference_grams, kn.GRAMS))
+    frequent = docs.sparkSession.sparkContext.broadcast(models.frequent())
+    scored = models.complete(docs.mapInArrow(_scores(frequent), SCORED).dropDuplicates(["doc_id"]))
+    scored = saved(scored.withColumn("cross_entropy", -F.col("logp")[0] / F.greatest("n_chars", F.lit(1))).drop("logp", "n_chars"), "text-scores")
     failed = (F.col("n_words") < 50) | (100 * F.col("n_repeat_words") > 50 * F.col("n_words"))
     scored = scored.withColumn("base_failed", failed)
     usual = F.percentile_approx("cross_entropy", 0.5, 1000).alias("usual")
