@@ -67,20 +67,19 @@ def _predict(texts: DataFrame, models: kn.Models) -> DataFrame:
     )
 
 
-def identify_languages(docs: DataFrame, training: DataFrame, sample: int = 5000, accepted: float = 0.999) -> DataFrame:
+def identify_languages(docs: DataFrame, training: DataFrame, accepted: float = 0.999) -> DataFrame:
     """One row (doc_id, lang_pred, score, accepted) per document.
 
     ``training`` has ``doc_id``, ``text`` and ``lang``; rows with a null in the
     last two teach nothing. ``score`` is the probability, from 0 to 1, of the
     chosen language against the others. A text that is null or without letters
-    is ``und`` with score 0. About ``sample`` training rows, picked by a hash of
-    their id, show how well texts usually fit: ``accepted`` is true up to the
-    cross-entropy that this share of a language's texts stay below, plus a tenth.
+    is ``und`` with score 0. All training rows show how well texts usually fit:
+    ``accepted`` is true up to the cross-entropy that this share of a language's
+    texts stay below, plus a tenth.
     """
     training = training.where("text is not null and lang is not null").select(F.col("doc_id").cast("long"), "text", "lang")
     models = kn.Models(training.mapInArrow(_grams, kn.GRAMS), modified=False)
-    every = max(1, training.count() // sample)
-    usual = training.where(F.pmod(F.xxhash64("doc_id"), F.lit(every)) == 0).select("doc_id", "text", F.lit(True).alias("teaches"))
+    usual = training.select("doc_id", "text", F.lit(True).alias("teaches"))
     asked = docs.select(F.col("doc_id").cast("long"), "text", F.lit(False).alias("teaches"))
     found = saved(_predict(asked.union(usual), models), "languages")
     limits = found.where("teaches").groupBy("lang_pred").agg((F.percentile_approx("cross_entropy", accepted) * 1.1).alias("limit"))
