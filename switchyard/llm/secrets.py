@@ -3,14 +3,17 @@
 Everything runs as Spark expressions. Known forms are found by pattern. Other
 long tokens take a battery of randomness tests over the alphabet of their
 inferred encoding: chi-squared uniformity, runs above and below the middle, and
-serial correlation. Ordinary long words take the same tests; they show how often
-a token of that length passes by chance, and so which tokens can be reported at
-a bounded rate of false discoveries.
+serial correlation. Ordinary long words take the same tests: those of the texts,
+and joined common words for every length, since texts may hold few long ones. They
+show how often a token of that length passes by chance, and so which tokens can be
+reported at a bounded rate of false discoveries.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window, functions as F
+import math
+
+from pyspark.sql import Column, DataFrame, SparkSession, Window, functions as F
 
 from switchyard.llm.tables import saved
 
@@ -30,6 +33,12 @@ ENCODINGS = [  # what a token must match, and the alphabet it is then tested ove
     (r"", "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789+/-_"),
 ]
 STEP, STEPS = 0.5, 60  # of the histogram of test results
+COMMON = (
+    "the of and to in is for that with this from are have not which will more about other their would these time people than first been could "
+    "after only into over such year work between state most through system where before should number because during without against program "
+    "question government company problem world information development business service different national important"
+).split()
+JOINED = 20_000  # names made of common words, for each size
 
 
 def _spans(text: Column, pattern: str, kind: str, rank: int) -> Column:
@@ -77,27 +86,48 @@ def _departure(k: Column, codes: Column) -> Column:
     return F.pow(F.greatest(chi, F.lit(0.0)), F.lit(2.0)) + F.pow(runs, F.lit(2.0)) + F.pow(serial, F.lit(2.0))
 
 
+def _joined_words(spark: SparkSession) -> DataFrame:
+    """Names such as identifiers and paths, made of common words, as short as each size allows."""
+    sizes = F.explode(F.array(*(F.struct(F.lit(s).alias("size"), F.lit(math.ceil(2 ** (s / 2))).alias("length")) for s in range(6, 13))))
+    names = spark.range(JOINED).select("id", sizes.alias("s")).select("id", "s.*")
+    words, style, between = F.array(*map(F.lit, COMMON)), F.col("id") % 4, F.element_at(F.array(*map(F.lit, ["", "", "-", "_", "/"])), (F.col("id") % 5 + 1).cast("int"))
+    picked = F.transform(F.sequence(F.lit(0), (F.col("length") / 2).cast("int")), lambda i: F.element_at(words, (F.pmod(F.xxhash64("id", "length", i), F.lit(len(COMMON))) + 1).cast("int")))
+    picked = F.transform(picked, lambda w: F.when(style == 1, F.initcap(w)).when(style == 2, F.upper(w)).otherwise(w))
+    joined = F.aggregate(picked, F.lit(""), lambda name, w: F.when(name == "", w).otherwise(F.concat(name, between, w)))
+    return names.select(F.substring(joined, F.lit(1), F.col("length")).alias("token"))
+
+
 def random_tokens(tokens: DataFrame, rate: float = 0.01) -> DataFrame:
     """The distinct values of ``token`` that are random, with at most ``rate`` false discoveries expected.
 
-    Tokens with a digit and a letter are judged; those of letters alone are the
-    ordinary words they are held against, length by length. Without such words
-    of about the same length a token is not reported.
+    Tokens are judged length by length. Those without a digit are held against
+    names made of common words; those with a digit and a letter are held against
+    these and the tokens without a digit that don't look random.
     """
-    tokens = tokens.select("token").distinct().where("length(rtrim('=', token)) >= 8")
-    tokens = tokens.withColumn("word", ~F.col("token").rlike("[0-9]")).where("word or token rlike '[A-Za-z]'")
+    tokens = tokens.select("token").distinct().where("length(rtrim('=', token)) >= 8").withColumn("made", F.lit(False))
+    tokens = tokens.union(_joined_words(tokens.sparkSession).withColumn("made", F.lit(True)))
+    tokens = tokens.withColumn("word", ~F.col("token").rlike("[0-9]")).where("token rlike '[A-Za-z]'")
     tokens = tokens.withColumn("test", _codes(F.col("token")))
     tokens = tokens.withColumn("step", F.least(F.floor(_departure(F.col("test.k"), F.col("test.codes")) / STEP), F.lit(STEPS)).cast("int"))
-    tokens = tokens.withColumn("size", F.least(F.floor(F.log2(F.length("token")) * 2), F.lit(12)).cast("int")).select("token", "word", "size", "step")
+    tokens = tokens.withColumn("size", F.least(F.floor(F.log2(F.length("token")) * 2), F.lit(12)).cast("int")).select("token", "made", "word", "size", "step")
+    tokens = saved(tokens, "secret-tokens")
     # At most 13 sizes by 61 steps, whatever the number of tokens.
-    bins = tokens.groupBy("size", "step").agg(F.count_if("word").alias("words"), F.count_if(~F.col("word")).alias("judged"))
-    upto = Window.partitionBy("size").orderBy("step")
+    bins = tokens.groupBy("size", "step").agg(
+        F.count_if("made").alias("made"), F.count_if(~F.col("made") & F.col("word")).alias("words"), F.count_if(~F.col("word")).alias("others")
+    )
     size = Window.partitionBy("size")
-    chance = (F.sum("words").over(upto) + 1) / (F.sum("words").over(size) + 1)
-    false = chance * F.sum("judged").over(size) / F.greatest(F.sum("judged").over(upto), F.lit(1))
-    bins = bins.withColumn("false", false).withColumn("last", F.max(F.when(F.col("false") <= rate, F.col("step"))).over(size))
-    limits = bins.where("step <= last").select("size", "step")
-    return tokens.where("not word").join(F.broadcast(limits), ["size", "step"]).select("token")
+    upto = size.orderBy("step")
+
+    def last(judged: str, ordinary: str) -> Column:
+        chance = (F.sum(ordinary).over(upto) + 1) / (F.sum(ordinary).over(size) + 1)
+        return F.when(chance * F.sum(judged).over(size) / F.greatest(F.sum(judged).over(upto), F.lit(1)) <= rate, F.col("step"))
+
+    bins = bins.withColumn("limit", last("words", "made")).withColumn("last_word", F.coalesce(F.max("limit").over(size), F.lit(-1)))
+    bins = bins.withColumn("ordinary", F.col("made") + F.when(F.col("step") > F.col("last_word"), F.col("words")).otherwise(0))
+    bins = bins.withColumn("limit", last("others", "ordinary")).withColumn("last_other", F.coalesce(F.max("limit").over(size), F.lit(-1)))
+    limits = bins.select("size", "last_word", "last_other").distinct()
+    found = tokens.where("not made").join(F.broadcast(limits), "size")
+    return found.where("step <= if(word, last_word, last_other)").select("token")
 
 
 def secret_spans(docs: DataFrame) -> DataFrame:
