@@ -34,6 +34,7 @@ LEAVES = set("p h1 h2 h3 h4 h5 h6 li dt dd pre blockquote figure figcaption".spl
 EMPTY = set("area base br col embed hr img input link meta param source track wbr".split())
 
 SURE = 12.0  # weight of an element that says what it holds; more than all ties of a block
+NAMED = 2.0  # cost of a class or id that sounds like boilerplate; layout wrappers have such names too
 BESIDE, TOGETHER = 1.0, 1.5  # ties between neighbours on the page and within an element
 
 
@@ -45,7 +46,10 @@ class Block:
 
 
 def read_blocks(html: str) -> list[tuple[str, int, int, int]]:
-    """(text, characters in links, element, evidence) of each block; evidence is 1 inside an article, -1 in boilerplate, else 0."""
+    """(text, characters in links, element, evidence) of each block; evidence is 1 inside an article, -1 in boilerplate, else 0.
+
+    It is 2 inside an element named like boilerplate, and 3 in an article inside such a one.
+    """
     found, stack, block = [], [("", 0, 0)], None  # an open element: its name, number and evidence
     skip, links, number, at, end = "", 0, 0, 0, len(html)
     while at < end:
@@ -103,9 +107,13 @@ def _evidence(name: str, attributes: str, stack: list) -> int:
         return -1
     if attributes and name not in ("body", "html", "main"):
         names = " ".join(a or b or c for a, b, c in NAMES.findall(attributes))
-        if names and name != "article" and BOILERPLATE_NAME.search(names) or HIDDEN.search(attributes):
+        if HIDDEN.search(attributes):
             return -1
-    return 1 if name in ("article", "main") else outer
+        if names and (name != "article" or outer == 2) and BOILERPLATE_NAME.search(names):
+            return 2
+    if name in ("article", "main"):
+        return 3 if outer in (2, 3) else 1
+    return outer
 
 
 def content_side(balance: list[float], ties: list[tuple[int, int, float]]) -> list[bool]:
@@ -168,14 +176,17 @@ def content_side(balance: list[float], ties: list[tuple[int, int, float]]) -> li
 def main_text(html: str) -> str:
     """The article of a page as one line of text."""
     blocks = read_blocks(html)
-    has_article = any(b[3] == 1 for b in blocks)
+    # An article inside an element named like boilerplate counts if the page has no other.
+    article = 1 if any(b[3] == 1 for b in blocks) else 3
+    has_article = any(b[3] == article for b in blocks)
     balance, ties, last = [], [], {}
     for i, (text, linked, home, within) in enumerate(blocks):
-        if within:
-            score = SURE * within
+        if within in (article, -1):
+            score = SURE if within == article else -SURE
         else:
             words = text.count(" ") + 1
             score = min(words, 40) / 10 - 1.0 - 4 * linked / len(text) + 0.5 * (text[-1] in ".!?:\"'") - 3.0 * has_article
+            score -= NAMED * (1 + has_article) * (within > 1)
         balance.append(score)
         if i:
             ties.append((i - 1, i, BESIDE))
