@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
-from switchyard.llm import contamination, language, licenses, main_text, near_copies, perplexity, pieces, preference, secrets, shards
+from switchyard.llm import collocations, contamination, language, licenses, main_text, near_copies, perplexity, pieces, preference, secrets, shards, source_audit
 
 HELD_OUT = "crc32(cast(doc_id as string)) % 5 = 0"  # a fifth of the documents, from which nothing is learned
 
@@ -68,3 +68,13 @@ def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
     """The quality of every document, learned from four fifths of the labels."""
     labels = _table(spark, folder, "labels").where(f"not ({HELD_OUT})")
     return _with_fold(preference.quality_scores(_table(spark, folder, "documents"), labels))
+
+
+def source_divergence(spark: SparkSession, folder: str) -> DataFrame:
+    """How the word use of each source differs from that of others in its language."""
+    return source_audit.source_divergence(_table(spark, folder, "documents"))
+
+
+def phrases(spark: SparkSession, folder: str) -> DataFrame:
+    """The best phrases of two and three words in each language."""
+    return collocations.phrases(_table(spark, folder, "documents"))

@@ -71,6 +71,21 @@ def distinct(values: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     return values, first, which
 
 
+def lower_case(data: np.ndarray) -> np.ndarray:
+    """The bytes with A to Z in lower case and all others as they are."""
+    return np.where((data >= 0x41) & (data <= 0x5A), data | np.uint8(0x20), data)
+
+
+def span_strings(data: np.ndarray, start: np.ndarray, end: np.ndarray) -> pa.Array:
+    """``data[start:end]`` of each span as a string array."""
+    length = end - start
+    stop = np.cumsum(length)
+    at = np.arange(stop[-1] if len(stop) else 0) + np.repeat(start - (stop - length), length)
+    offsets = np.concatenate([[0], stop]).astype(np.int64)
+    strings = pa.LargeStringArray.from_buffers(len(start), pa.py_buffer(offsets), pa.py_buffer(data[at]))
+    return strings.cast(pa.string())
+
+
 @dataclass
 class Texts:
     """A block of texts as one byte array; text ``i`` is ``data[bounds[i]:bounds[i + 1]]``."""
