@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from .operators import catalog as C
+from .operators import changes as CH
 from .operators import export as X
 from .operators import health as H
 from .operators import queues as Q
@@ -346,3 +347,16 @@ def request_responses(spark: SparkSession, d: str) -> DataFrame:
 
     versions = RS.document_versions(_qf(spark, d), _tf(spark, d))
     return RS.request_responses(feeds.route_requests(spark, d), versions)
+
+
+# ---- changes over time ----------------------------------------------------
+
+
+def congestion_episodes(spark: SparkSession, d: str) -> DataFrame:
+    """When each interface's queue was congested, how long and how deep."""
+    return CH.congestion_episodes(R.queue_samples(_qf(spark, d)), _qf(spark, d))
+
+
+def inventory_changes(spark: SparkSession, d: str) -> DataFrame:
+    """Every field that changed between announcements of a device or interface."""
+    return CH.inventory_changes(_qf(spark, d), _tf(spark, d))

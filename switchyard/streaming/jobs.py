@@ -25,10 +25,18 @@ from ..operators import catalog as C
 from ..operators import queues as Q
 from ..operators import records as R
 from ..operators import series as SR
+from ..functions.scalar import interval_micros, slot_start_micros
 from ..session import run_folder
 from ..sources import capture as CAP
 from . import sinks
 from . import state as ST
+from .tables import PartTable, WindowTable
+
+# The tables of current rows that the monitors keep, and their folders.
+RESULT_TABLES = {
+    "queue_summary": "summary", "error_totals": "totals", "traffic_snapshot": "snapshot",
+    "interface_catalog": "interfaces", "device_catalog": "devices",
+}
 
 # ---- sources ---------------------------------------------------------------
 
@@ -90,53 +98,50 @@ def queue_state_rows(records: DataFrame) -> DataFrame:
 # ---- catalogs ----------------------------------------------------------------
 
 
-def catalog_rows(records: DataFrame) -> DataFrame:
-    """Device and interface announcements as ``kind, name, seq, pos, system, e`` rows."""
-    devices = records.where(R.is_device_announcement()).select(
-        F.lit("device").alias("kind"), F.col("system.name").alias("name"), "seq",
-        F.lit(-1).alias("pos"), "system", F.lit(None).cast(SC.INTERFACE).alias(R.ENTRY),
-    )
-    ifaces = R.entries(records, R.is_interface_announcement(), None).select(
-        F.lit("interface").alias("kind"), F.col(f"{R.ENTRY}.name").alias("name"), "seq", "pos",
-        F.lit(None).cast(SC.SYSTEM).alias("system"), R.ENTRY,
-    )
-    return devices.unionByName(ifaces)
-
-
 def start_catalog_refresh(records: DataFrame, out: str, checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
     """Latest announcement per device and per interface, upserted every trigger.
 
-    One streaming aggregation keyed by ``(kind, name)`` keeps the winning
-    message (``max_by`` on ``(seq, pos)``, which repeated deliveries cannot
-    change); each micro-batch's changed keys go to the catalog changelog.
+    The largest ``(seq, pos)`` wins, which repeated deliveries and retries cannot change.
     """
-    latest = catalog_rows(records).groupBy("kind", "name").agg(
-        F.max_by(F.struct("seq", "pos", "system", R.ENTRY), F.struct("seq", "pos")).alias("w")
-    )
-    return _writer(latest, "catalog", checkpoint, _trigger(trigger, "1 second")).foreachBatch(
-        sinks.upsert_writer(f"{out}/catalog")
-    ).start()
+
+    def update(rows: DataFrame, batch_id: int) -> None:
+        devices = rows.where(R.is_device_announcement()).select(
+            F.col("system.name").alias("name"), "seq", F.lit(-1).alias("pos"), F.col("system").alias("message")
+        )
+        ST.update_catalog(devices, f"{out}/devices", batch_id)
+        interfaces = R.entries(rows, R.is_interface_announcement(), None).select(
+            F.col(f"{R.ENTRY}.name").alias("name"), "seq", "pos", F.col(R.ENTRY).alias("message")
+        )
+        ST.update_catalog(interfaces, f"{out}/interfaces", batch_id)
+
+    # Samples carry nothing for the catalogs.
+    announced = records.where(~R.is_sample())
+    return _writer(announced, "catalog", checkpoint, _trigger(trigger, "1 second")).foreachBatch(update).start()
 
 
 def read_interface_catalog(spark: SparkSession, out: str) -> DataFrame:
-    cat = sinks.read_latest(spark, f"{out}/catalog", ["kind", "name"]).where(F.col("kind") == "interface")
-    return C.interface_columns(cat.select(F.col("name").alias("interface"), "w.seq", F.col(f"w.{R.ENTRY}").alias(R.ENTRY)))
+    latest = PartTable(spark, f"{out}/interfaces").read()
+    return C.interface_columns(latest.select(F.col("name").alias("interface"), "seq", F.col("message").alias(R.ENTRY)))
 
 
 def read_device_catalog(spark: SparkSession, out: str) -> DataFrame:
-    cat = sinks.read_latest(spark, f"{out}/catalog", ["kind", "name"]).where(F.col("kind") == "device")
-    return C.device_columns(cat.select(F.col("name").alias("device"), "w.seq", "w.system"))
+    latest = PartTable(spark, f"{out}/devices").read()
+    return C.device_columns(latest.select(F.col("name").alias("device"), "seq", F.col("message").alias("system")))
 
 
 # ---- queue jobs --------------------------------------------------------------
 
 
-def start_queue_monitor(records: DataFrame, out: str, checkpoint: str, trigger: dict | None = None) -> list[StreamingQuery]:
-    """Per-interface queue summary with delays, upserted every trigger, plus the catalogs."""
-    q1 = _writer(queue_state_rows(records), "summary", checkpoint, _trigger(trigger, "1 second")).foreachBatch(
+def start_queue_summary(records: DataFrame, out: str, checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
+    """Per-interface queue summary with delays, upserted every trigger."""
+    return _writer(queue_state_rows(records), "summary", checkpoint, _trigger(trigger, "1 second")).foreachBatch(
         sinks.each_new(f"{out}/summary", ST.update_summary)
     ).start()
-    return [q1, start_catalog_refresh(records, out, checkpoint, trigger)]
+
+
+def start_queue_monitor(records: DataFrame, out: str, checkpoint: str, trigger: dict | None = None) -> list[StreamingQuery]:
+    """The queue summary and the catalogs, upserted every trigger."""
+    return [start_queue_summary(records, out, checkpoint, trigger), start_catalog_refresh(records, out, checkpoint, trigger)]
 
 
 def start_stream_latency(records: DataFrame, out: str, checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
@@ -184,24 +189,32 @@ def start_stream_top_interfaces(records: DataFrame, out: str, checkpoint: str, k
     return _writer(agg, "ranking", checkpoint, _trigger(trigger, "1 second"), "complete").foreachBatch(rank).start()
 
 
-def start_stream_sliding_depth_sum(records: DataFrame, out: str, checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
-    """Per-second depth sums per interface, from which sliding windows are read.
+def _sliding_table(spark: SparkSession, out: str, length: str, slide: str, lateness: str) -> WindowTable:
+    return WindowTable(
+        spark, f"{out}/sliding", ["interface"], lambda slots: SR.windows_from_slots(slots, length, slide), interval_micros(length), interval_micros(lateness)
+    )
+
+
+def start_stream_sliding_depth_sum(
+    records: DataFrame, out: str, checkpoint: str, trigger: dict | None = None, length: str = "5 minutes", slide: str = "1 second", lateness: str = "1 day"
+) -> StreamingQuery:
+    """Sliding-window depth sums per interface, appended once ``lateness`` has passed since the window.
 
-    The stream keeps one row per interface and second (not one per
-    sliding window, which would be 300 times as many); ``read_sliding``
-    expands the slots into windows. Every sample counts, however late.
+    What is open is kept as one row per interface and second, not one per
+    window, which would be 300 times as many. Every sample counts, however late.
     """
 
     def add(rows: DataFrame, path: str, batch_id: int) -> None:
-        sinks.add_to_totals(SR.slot_sums(rows.where("kind = 's'")), path, ["slot", "interface"], batch_id)
+        _sliding_table(rows.sparkSession, out, length, slide, lateness).add(SR.slot_sums(rows.where("kind = 's'"), slide), batch_id)
 
     return _writer(queue_state_rows(records), "slots", checkpoint, _trigger(trigger, "1 second")).foreachBatch(
-        sinks.each_new(f"{out}/slots", add)
+        sinks.each_new(f"{out}/sliding", add)
     ).start()
 
 
 def read_sliding(spark: SparkSession, out: str, length: str = "5 minutes", slide: str = "1 second") -> DataFrame:
-    return SR.windows_from_slots(sinks.read_latest(spark, f"{out}/slots", ["interface", "slot"]), length, slide)
+    """All windows so far, finished or not; ``length`` and ``slide`` are those that the stream has."""
+    return _sliding_table(spark, out, length, slide, "1 day").read()
 
 
 # ---- traffic jobs ------------------------------------------------------------
@@ -226,7 +239,7 @@ def start_stream_error_totals(
             F.sum(F.coalesce("txdroppkt", F.lit(0))).alias("total_tx_drops"),
             F.sum(F.coalesce("rxdroppkt", F.lit(0))).alias("total_rx_drops"),
         )
-        sinks.add_to_totals(sums, path, ["interface"], batch_id)
+        ST.add_totals(sums, path, batch_id)
 
     return _writer(e, "totals", checkpoint, _trigger(trigger, "5 seconds")).foreachBatch(
         sinks.each_new(f"{out}/totals", add)
@@ -242,24 +255,28 @@ def _traffic_rows(records: DataFrame) -> DataFrame:
     )
 
 
+def _traffic_windows(spark: SparkSession, out: str, every: str, lateness: str) -> WindowTable:
+    def windows(sums: DataFrame) -> DataFrame:
+        return sums.select(F.timestamp_micros("slot").alias("window_start"), "interface", *SC.TRAFFIC_SUM_NAMES)
+
+    return WindowTable(spark, f"{out}/windows", ["interface"], windows, interval_micros(every), interval_micros(lateness))
+
+
 def start_traffic_monitor(
-    records: DataFrame, out: str, checkpoint: str, every: str = "5 seconds", trigger: dict | None = None
+    records: DataFrame, out: str, checkpoint: str, every: str = "5 seconds", trigger: dict | None = None, lateness: str = "1 day"
 ) -> list[StreamingQuery]:
     """Nine sums per interface and event-time window, the latest-window snapshot, and error totals.
 
-    Each micro-batch adds its rows to the sums of their windows, however late
-    they are, and writes the latest window per interface it touched.
+    Windows are appended once ``lateness`` has passed since them; rows that come
+    later still are added when the windows are read.
     """
 
     def add(rows: DataFrame, path: str, batch_id: int) -> None:
-        sums = rows.groupBy(F.window("ts", every), "interface").agg(
-            *[F.sum(m).alias(n) for m, n in zip(SC.TRAFFIC_METRICS, SC.TRAFFIC_SUM_NAMES)]
-        ).select(F.col("window.start").alias("window_start"), "interface", *SC.TRAFFIC_SUM_NAMES)
-        sinks.add_to_totals(sums, path, ["window_start", "interface"], batch_id)
-        latest = rows.sparkSession.read.parquet(sinks.batch_folder(path, batch_id)).groupBy("interface").agg(
-            F.max_by(F.struct("window_start", *SC.TRAFFIC_SUM_NAMES), "window_start").alias("w")
-        ).select("interface", "w.*")
-        sinks.write_batch(latest, f"{out}/snapshot", batch_id)
+        slot = slot_start_micros(F.unix_micros("ts"), interval_micros(every)).alias("slot")
+        sums = rows.groupBy("interface", slot).agg(*[F.sum(m).alias(n) for m, n in zip(SC.TRAFFIC_METRICS, SC.TRAFFIC_SUM_NAMES)]).persist()
+        _traffic_windows(rows.sparkSession, out, every, lateness).add(sums, batch_id)
+        ST.update_snapshot(sums.withColumn("window_start", F.timestamp_micros("slot")), f"{out}/snapshot", batch_id)
+        sums.unpersist()
 
     q1 = _writer(_traffic_rows(records), "windows", checkpoint, _trigger(trigger, "5 seconds")).foreachBatch(
         sinks.each_new(f"{out}/windows", add)
@@ -268,6 +285,11 @@ def start_traffic_monitor(
     return [q1, q2]
 
 
+def read_traffic_windows(spark: SparkSession, out: str, every: str = "5 seconds") -> DataFrame:
+    """All window sums so far, finished or not."""
+    return _traffic_windows(spark, out, every, "1 day").read()
+
+
 def start_stream_traffic_series(records: DataFrame, out: str, checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
     """Last 300 raw values of each traffic chart per interface, upserted every trigger."""
     return _writer(_traffic_rows(records), "traffic_series", checkpoint, _trigger(trigger, "5 seconds")).foreachBatch(
@@ -313,7 +335,7 @@ ONCE = {"availableNow": True}
 def queue_monitor(spark: SparkSession, tables_dir: str) -> DataFrame:
     out, ck = _replay(spark, "queue_monitor")
     await_all(start_queue_monitor(feed_stream(spark, table_glob(tables_dir, "queue_feed")), out, ck, ONCE))
-    return sinks.read_latest(spark, f"{out}/summary", ["interface"]).select(*ST.SUMMARY_COLUMNS)
+    return PartTable(spark, f"{out}/summary").read()
 
 
 def catalog_refresh(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -344,7 +366,7 @@ def stream_latency(spark: SparkSession, tables_dir: str) -> DataFrame:
 def stream_queue_series(spark: SparkSession, tables_dir: str) -> DataFrame:
     out, ck = _replay(spark, "stream_queue_series")
     await_all([start_stream_queue_series(feed_stream(spark, table_glob(tables_dir, "queue_feed")), out, ck, ONCE)])
-    return sinks.read_latest(spark, f"{out}/queue_series", ["interface"])
+    return PartTable(spark, f"{out}/queue_series").read()
 
 
 def stream_top_interfaces(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -362,31 +384,26 @@ def stream_sliding_depth_sum(spark: SparkSession, tables_dir: str) -> DataFrame:
 def stream_error_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
     out, ck = _replay(spark, "stream_error_totals")
     await_all([start_stream_error_totals(feed_stream(spark, table_glob(tables_dir, "traffic_feed")), out, ck, trigger=ONCE)])
-    return sinks.read_latest(spark, f"{out}/totals", ["interface"])
+    return PartTable(spark, f"{out}/totals").read()
 
 
 def traffic_monitor(spark: SparkSession, tables_dir: str) -> DataFrame:
     out, ck = _replay(spark, "traffic_monitor")
     await_all(start_traffic_monitor(feed_stream(spark, table_glob(tables_dir, "traffic_feed")), out, ck, trigger=ONCE))
-    return sinks.read_latest(spark, f"{out}/windows", ["window_start", "interface"])
-
-
-def read_traffic_snapshot(spark: SparkSession, out: str) -> DataFrame:
-    """Each interface's latest window; a late update of an older window does not replace it."""
-    return sinks.read_latest(spark, f"{out}/snapshot", ["interface"], ["window_start"])
+    return read_traffic_windows(spark, out)
 
 
 def traffic_monitor_snapshot(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The latest window per interface as the traffic stream keeps it."""
     out, ck = _replay(spark, "traffic_monitor_snapshot")
     await_all(start_traffic_monitor(feed_stream(spark, table_glob(tables_dir, "traffic_feed")), out, ck, trigger=ONCE))
-    return read_traffic_snapshot(spark, out)
+    return PartTable(spark, f"{out}/snapshot").read()
 
 
 def stream_traffic_series(spark: SparkSession, tables_dir: str) -> DataFrame:
     out, ck = _replay(spark, "stream_traffic_series")
     await_all([start_stream_traffic_series(feed_stream(spark, table_glob(tables_dir, "traffic_feed")), out, ck, ONCE)])
-    return sinks.read_latest(spark, f"{out}/traffic_series", ["interface"])
+    return PartTable(spark, f"{out}/traffic_series").read()
 
 
 def capture_stream_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -397,3 +414,18 @@ def capture_stream_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
     ).parquet(table_glob(tables_dir, "capture_files"))
     await_all([start_capture_ingest(listing, out, ck, ONCE)])
     return CAP.frame_results(spark.read.parquet(f"{out}/frames").drop("batch_id"))
+
+
+def compact_result_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Runs the monitors over both feeds, compacts the five tables they keep, and counts what these then store."""
+    out, ck = _replay(spark, "compact_result_tables")
+    queue, traffic = (feed_stream(spark, table_glob(tables_dir, f"{feed}_feed")) for feed in ("queue", "traffic"))
+    summary = start_queue_summary(queue, out, ck, ONCE)
+    await_all([summary, *start_traffic_monitor(traffic, out, ck, trigger=ONCE), start_catalog_refresh(queue.unionByName(traffic), out, ck, ONCE)])
+    return compact_tables(spark, out)
+
+
+def compact_tables(spark: SparkSession, out: str) -> DataFrame:
+    """Compacts the monitors' tables under ``out``: (table_name, n_rows). Streams and readers may go on meanwhile."""
+    rows = [(name, PartTable(spark, f"{out}/{folder}").compact()) for name, folder in RESULT_TABLES.items()]
+    return spark.createDataFrame(rows, "table_name string, n_rows long")

@@ -1,11 +1,10 @@
 """What the streaming jobs remember between micro-batches, kept in tables.
 
 Every function is called once per micro-batch with the rows that no earlier
-batch had (see ``sinks.each_new``). It merges them with the table that the batch
-before wrote, using the same operators as the batch jobs, and writes the result
-under its own batch number. So records count whatever the order in which they
-arrive, a retried batch writes the same rows again, and a busy interface is
-aggregated by many tasks.
+batch had (see ``sinks.each_new``). It merges them with the parts of its tables
+that they fall in, using the same operators as the batch jobs. So records count
+whatever the order in which they arrive, a retried batch gives the same rows
+again, and a busy interface is aggregated by many tasks.
 
 Speeds are looked up in all announcements received so far: they are few next to
 the samples, and a sample that comes late still needs the speed of its time.
@@ -19,45 +18,40 @@ from pyspark.sql import functions as F
 from ..operators import queues as Q
 from ..operators import series as SR
 from ..plans.ordered import last_n
-from ..schema import TRAFFIC_METRICS
+from ..schema import TRAFFIC_METRICS, TRAFFIC_SUM_NAMES
 from . import sinks
+from .tables import PartTable, by_hash, parts_of
 
 SUMMARY_COLUMNS = [
     "device", "interface", "current_depth", "max_depth", "min_depth", "avg_depth",
     "current_latency_us", "max_latency_us", "min_latency_us", "avg_latency_us",
 ]
+INTERFACE = by_hash("interface")
 
 
 def _samples(rows: DataFrame) -> DataFrame:
     return rows.where("kind = 's'").select("seq", "pos", "timestamp", "ts", "interface", "queue_depth")
 
 
-def _speeds(rows: DataFrame, path: str, batch_id: int) -> DataFrame:
-    """Adds the batch's speed announcements to the log at ``path`` and returns all so far."""
-    sinks.write_batch(rows.where("kind = 'v'").select("interface", "seq", "pos", "speed"), path, batch_id)
-    return rows.sparkSession.read.parquet(path).where(F.col("batch_id") <= batch_id).drop("batch_id")
+def _table(rows: DataFrame, path: str) -> PartTable:
+    return PartTable(rows.sparkSession, path)
 
 
-def _merged(new: DataFrame, path: str, batch_id: int) -> DataFrame:
-    """The batch's rows and those that the batch before kept at ``path``."""
-    return new if batch_id == 0 else new.unionByName(new.sparkSession.read.parquet(sinks.batch_folder(path, batch_id - 1)))
-
-
-def _kept(df: DataFrame, path: str, batch_id: int, touched: DataFrame) -> DataFrame:
-    """Writes ``df`` as what the batch leaves at ``path``; returns the rows of ``touched`` interfaces."""
-    sinks.write_batch(df, path, batch_id)
-    return df.sparkSession.read.parquet(sinks.batch_folder(path, batch_id)).join(touched, "interface", "left_semi")
+def _speeds(rows: DataFrame, path: str, parts: list[int], batch_id: int) -> DataFrame:
+    """Adds the batch's speed announcements to those at ``path``; returns all so far of the interfaces in ``parts``."""
+    new = rows.where("kind = 'v'").select("interface", "seq", "pos", "speed")
+    return _table(rows, path).merge(new, parts, batch_id, DataFrame.distinct, INTERFACE)
 
 
 def update_summary(rows: DataFrame, path: str, batch_id: int) -> None:
-    """Depth statistics and the delays they imply, for interfaces with new rows."""
-    speeds = _speeds(rows, f"{path}_speeds", batch_id)
-    stats = _merged(Q.depth_stats(_samples(rows)), f"{path}_stats", batch_id)
-    stats = _kept(Q.merge_depth_stats(stats), f"{path}_stats", batch_id, rows.select("interface"))
+    """Depth statistics and the delays they imply."""
+    parts = parts_of(rows, INTERFACE)
+    speeds = _speeds(rows, f"{path}_speeds", parts, batch_id)
+    stats = _table(rows, f"{path}_stats").merge(Q.depth_stats(_samples(rows)), parts, batch_id, Q.merge_depth_stats, INTERFACE)
     priced = Q.price_depth_stats(stats, speeds)
     for name in ("current", "max", "min", "avg"):
         priced = priced.withColumnRenamed(f"{name}_us", f"{name}_latency_us")
-    sinks.write_batch(priced.select(*SUMMARY_COLUMNS), path, batch_id)
+    _table(rows, path).replace(priced.select(*SUMMARY_COLUMNS), parts, batch_id, INTERFACE)
 
 
 def append_latency(rows: DataFrame, path: str, batch_id: int) -> None:
@@ -66,7 +60,7 @@ def append_latency(rows: DataFrame, path: str, batch_id: int) -> None:
     Earlier samples that an announcement in this batch precedes are written again
     with the speed that now holds for them.
     """
-    speeds = _speeds(rows, f"{path}_speeds", batch_id)
+    speeds = _speeds(rows, f"{path}_speeds", parts_of(rows, INTERFACE), batch_id)
     samples = _samples(rows).drop("timestamp")
     if batch_id > 0:
         changed = rows.where("kind = 'v'").groupBy("interface").agg(F.min("seq").alias("since"))
@@ -80,24 +74,58 @@ def append_latency(rows: DataFrame, path: str, batch_id: int) -> None:
 
 
 def update_queue_series(rows: DataFrame, path: str, batch_id: int, n: int = SR.DEFAULT_N) -> None:
-    """The last n depths, delays and running averages of interfaces with new rows."""
-    speeds = _speeds(rows, f"{path}_speeds", batch_id)
-    touched, samples = rows.select("interface"), _samples(rows)
-    last = last_n(_merged(samples.drop("timestamp", "ts"), f"{path}_last", batch_id), "interface", ["seq", "pos"], n)
-    last = _kept(last, f"{path}_last", batch_id, touched)
-    slots = SR.merge_slots(_merged(SR.slot_sums(samples), f"{path}_slots", batch_id), n)
-    slots = _kept(slots, f"{path}_slots", batch_id, touched)
+    """The last n depths, delays and running averages per interface."""
+    parts, samples = parts_of(rows, INTERFACE), _samples(rows)
+    speeds = _speeds(rows, f"{path}_speeds", parts, batch_id)
+    last = _table(rows, f"{path}_last").merge(
+        samples.drop("timestamp", "ts"), parts, batch_id, lambda df: last_n(df, "interface", ["seq", "pos"], n), INTERFACE
+    )
+    slots = _table(rows, f"{path}_slots").merge(SR.slot_sums(samples), parts, batch_id, lambda df: SR.merge_slots(df, n), INTERFACE)
     series = (
         SR.depth_series(last, n).withColumnRenamed("series", "depth")
         .join(SR.latency_series(last, speeds, n).withColumnRenamed("series", "latency"), "interface")
         .join(SR.running_avg_of_slots(slots, n).withColumnRenamed("series", "running_avg"), "interface")
     )
-    sinks.write_batch(series, path, batch_id)
+    _table(rows, path).replace(series, parts, batch_id, INTERFACE)
 
 
 def update_traffic_series(rows: DataFrame, path: str, batch_id: int, n: int = SR.DEFAULT_N) -> None:
-    """The last n values of each traffic chart of interfaces with new rows."""
-    new = rows.select("interface", "seq", "pos", *TRAFFIC_METRICS)
-    last = last_n(_merged(new, f"{path}_last", batch_id), "interface", ["seq", "pos"], n)
-    last = _kept(last, f"{path}_last", batch_id, rows.select("interface"))
-    sinks.write_batch(SR.traffic_series(last, n), path, batch_id)
+    """The last n values of each traffic chart per interface."""
+    new, parts = rows.select("interface", "seq", "pos", *TRAFFIC_METRICS), parts_of(rows, INTERFACE)
+    last = _table(rows, f"{path}_last").merge(new, parts, batch_id, lambda df: last_n(df, "interface", ["seq", "pos"], n), INTERFACE)
+    _table(rows, path).replace(SR.traffic_series(last, n), parts, batch_id, INTERFACE)
+
+
+def add_totals(sums: DataFrame, path: str, batch_id: int) -> None:
+    """Adds sums per interface to the running totals at ``path``."""
+    names = [c for c in sums.columns if c != "interface"]
+
+    def add(df: DataFrame) -> DataFrame:
+        return df.groupBy("interface").agg(*[F.sum(c).alias(c) for c in names])
+
+    sums = sums.persist()
+    _table(sums, path).merge(sums, parts_of(sums, INTERFACE), batch_id, add, INTERFACE)
+    sums.unpersist()
+
+
+def update_snapshot(windows: DataFrame, path: str, batch_id: int) -> None:
+    """Each interface's latest window; rows of an older one change nothing."""
+
+    def latest(df: DataFrame) -> DataFrame:
+        sums = df.groupBy("interface", "window_start").agg(*[F.sum(c).alias(c) for c in TRAFFIC_SUM_NAMES])
+        last = sums.groupBy("interface").agg(F.max_by(F.struct("window_start", *TRAFFIC_SUM_NAMES), "window_start").alias("w"))
+        return last.select("interface", "w.*")
+
+    windows = windows.select("interface", "window_start", *TRAFFIC_SUM_NAMES)
+    _table(windows, path).merge(windows, parts_of(windows, INTERFACE), batch_id, latest, INTERFACE)
+
+
+def update_catalog(rows: DataFrame, path: str, batch_id: int) -> None:
+    """The latest announcement (``seq, pos, message``) per ``name``."""
+
+    def latest(df: DataFrame) -> DataFrame:
+        last = df.groupBy("name").agg(F.max_by(F.struct("seq", "pos", "message"), F.struct("seq", "pos")).alias("w"))
+        return last.select("name", "w.*")
+
+    part = by_hash("name")
+    _table(rows, path).merge(rows, parts_of(rows, part), batch_id, latest, part)

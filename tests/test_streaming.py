@@ -19,6 +19,7 @@ from switchyard import jobs
 from switchyard.operators import series
 from switchyard.streaming import jobs as streams
 from switchyard.streaming import sinks
+from switchyard.streaming.tables import PartTable
 
 from .compare import key, spark_rows
 from .conftest import data_dir
@@ -74,7 +75,7 @@ def tmp():
 
 def test_error_totals_survive_restart(spark, tmp):
     out = _replay_twice(spark, "traffic_feed", streams.start_stream_error_totals, tmp)
-    _same(sinks.read_latest(spark, f"{out}/totals", ["interface"]), jobs.error_totals(spark, data_dir(FOLDER)))
+    _same(PartTable(spark, f"{out}/totals").read(), jobs.error_totals(spark, data_dir(FOLDER)))
 
 
 def test_queue_monitor_survives_restart(spark, tmp):
@@ -87,7 +88,7 @@ def test_queue_monitor_survives_restart(spark, tmp):
         F.col("current_us").alias("current_latency_us"), F.col("max_us").alias("max_latency_us"),
         F.col("min_us").alias("min_latency_us"), F.col("avg_us").alias("avg_latency_us"),
     )
-    _same(sinks.read_latest(spark, f"{out}/summary", ["interface"]), batch)
+    _same(PartTable(spark, f"{out}/summary").read(), batch)
     # The catalogs kept alongside equal the batch catalogs over the queue feed.
     from switchyard.operators import catalog as C
     from switchyard.sources import feeds
@@ -108,7 +109,7 @@ def test_queue_series_survive_restart(spark, tmp):
         .join(jobs.latency_series(spark, d).withColumnRenamed("series", "latency"), "interface")
         .join(jobs.running_avg_series(spark, d).withColumnRenamed("series", "running_avg"), "interface")
     )
-    _same(sinks.read_latest(spark, f"{out}/queue_series", ["interface"]), batch)
+    _same(PartTable(spark, f"{out}/queue_series").read(), batch)
 
 
 def test_top_interfaces_survive_restart(spark, tmp):
@@ -119,7 +120,7 @@ def test_top_interfaces_survive_restart(spark, tmp):
 def test_traffic_windows_survive_restart(spark, tmp):
     out = _replay_twice(spark, "traffic_feed", streams.start_traffic_monitor, tmp)
     d = data_dir(FOLDER)
-    windows = sinks.read_latest(spark, f"{out}/windows", ["window_start", "interface"])
+    windows = streams.read_traffic_windows(spark, out)
     batch = jobs.traffic_window_sums(spark, d)
     assert batch.count() > 0
     _same(windows, batch)
@@ -132,10 +133,15 @@ def test_streamed_tables_equal_their_batch_form(spark, name, batch):
     _same(got.select(want.columns), want)
 
 
-def test_streamed_depth_sums_equal_batch_slots(spark, tmp):
-    """The per-second sums that sliding windows are expanded from."""
+def test_streamed_sliding_sums_equal_batch_windows(spark, tmp):
+    """Finished windows together with those expanded from the open per-second sums."""
     feed = streams.feed_stream(spark, streams.table_glob(data_dir(FOLDER), "queue_feed"))
     streams.await_all([streams.start_stream_sliding_depth_sum(feed, f"{tmp}/out", f"{tmp}/ck", {"availableNow": True})])
     want = series.slot_sums(jobs.queue_samples(spark, data_dir(FOLDER)).withColumn("timestamp", F.unix_micros("ts")))
     assert want.count() > 0
-    _same(sinks.read_latest(spark, f"{tmp}/out/slots", ["interface", "slot"]), want)
+    slots = streams._sliding_table(spark, f"{tmp}/out", "5 minutes", "1 second", "1 day")
+    kept = slots.open.read()
+    _same(kept, want.where(F.col("slot") >= slots.open.fact("through")))
+    got, windows = streams.read_sliding(spark, f"{tmp}/out").persist(), jobs.sliding_depth_sum(spark, data_dir(FOLDER)).persist()
+    assert slots.finished().count() > 0 and got.count() == windows.count()
+    assert got.exceptAll(windows.select(got.columns)).isEmpty()
