@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame, functions as F
 from switchyard.llm.words import Texts, distinct, hash_spans, text_blocks
 
 SPACE = "▁"  # stands for a space in pieces
-BLOCK = 4_000_000  # bytes of text whose distinct segments are encoded together
+BLOCK = 1_000_000  # bytes of text whose distinct segments are encoded together
 MODEL_FILE = "piece_bpe_32k.model"
 
 
