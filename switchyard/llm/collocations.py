@@ -28,7 +28,7 @@ from pyspark.sql import Column, DataFrame, Window, functions as F
 from switchyard.llm.tables import saved
 from switchyard.llm.words import BASE, distinct, hash_spans, lower_case, mix, span_strings, text_blocks
 
-BLOCK = 12_000_000  # bytes of text that one index covers
+BLOCK = 8_000_000  # bytes of text that one index covers
 FILTER_BITS = 27  # the table of frequent parts has 2 to this many bits, 16 MB
 
 _PIECE_END = np.zeros(256, bool)
@@ -222,5 +222,5 @@ def phrases(docs: DataFrame, least: int = 10, most: int = 2000, share: int = 50)
         F.least("one", "two").alias("score"),
     )
     order = Window.partitionBy("lang").orderBy(F.desc("score"), F.desc("a"), "phrase")
-    best = two.union(three).withColumn("rank", F.row_number().over(order).cast("long")).where(F.col("rank") <= most)
-    return best.join(F.broadcast(totals), "lang").select("lang", "rank", "phrase", "a", "l", "r", F.col("total").alias("n"), "score")
+    best = two.union(three).withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= most)
+    return best.join(F.broadcast(totals), "lang").select("lang", F.col("rank").cast("long"), "phrase", "a", "l", "r", F.col("total").alias("n"), "score")
