@@ -17,7 +17,12 @@ from html import unescape
 import pyarrow as pa
 from pyspark.sql import DataFrame, functions as F
 
-MARKUP = re.compile(r"""<!--.*?(?:-->|\Z)|<(/?)([a-zA-Z][^\s/>]*)((?:[^>"']|"[^"]*"|'[^']*')*)>|<[!?][^>]*>""", re.S)
+# A quoted value ends at a quote that something new can follow; a stray quote is an ordinary character.
+# Everything but a quoted value is read once, so the time grows with the page's length alone.
+MARKUP = re.compile(
+    r"""<!--.*?(?:-->|\Z)|<(/?)([a-zA-Z][^\s/>]*+)((?:[^>=]++|=\s*+(?:"[^"]*+"(?=[\s/>])|'[^']*+'(?=[\s/>]))?+)*+)(?:>|\Z)|<[!?][^>]*+(?:>|\Z)""",
+    re.S,
+)
 NAMES = re.compile(r"""\b(?:class|id|role|aria-label)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]+))""", re.I)
 BOILERPLATE_NAME = re.compile(
     r"(?:^|[\s_-])(?:ads?|advert\w*|sponsor\w*|promo\w*|banner|cookies?|consent|gdpr|notice|alert|popup|modal|newsletter|subscribe|signup|"
@@ -26,8 +31,9 @@ BOILERPLATE_NAME = re.compile(
     re.I,
 )
 HIDDEN = re.compile(r"\bhidden\b|display\s*:\s*none", re.I)
-SKIPPED = {"script", "style", "noscript", "template", "textarea", "svg", "iframe", "head", "select", "button", "object", "canvas"}
-RAW = {"script", "style", "textarea", "noscript", "iframe"}
+SKIPPED = {"script", "style", "noscript", "template", "textarea", "svg", "iframe", "head", "title", "select", "button", "object", "canvas"}
+RAW = {"script", "style", "textarea", "noscript", "iframe", "title"}
+IN_HEAD = {"title", "meta", "link", "base", "script", "style", "noscript", "template"}  # anything else ends a head
 BOILERPLATE = {"nav", "footer", "aside", "form", "dialog", "menu"}
 INLINE = set("a abbr acronym b bdi bdo big cite code data del dfn em font i img input ins kbd label mark q s samp small span strike strong sub sup time tt u var wbr".split())
 LEAVES = set("p h1 h2 h3 h4 h5 h6 li dt dd pre blockquote figure figcaption".split())
@@ -55,6 +61,8 @@ def read_blocks(html: str) -> list[tuple[str, int, int, int]]:
     while at < end:
         tag = MARKUP.search(html, at)
         text = html[at : tag.start() if tag else end]
+        if stack[-1][0] == "head" and (text.strip() or tag and tag[2] and not tag[1] and tag[2].lower() not in IN_HEAD):
+            stack.pop()
         if text and stack[-1][2] > -2:
             if block is None:
                 home = next(e for e in reversed(stack) if e[0] not in INLINE and e[0] not in LEAVES)
