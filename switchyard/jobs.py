@@ -345,8 +345,7 @@ def request_responses(spark: SparkSession, d: str) -> DataFrame:
     """Every logged request answered with its route's document as of the request time."""
     from .operators import responses as RS
 
-    versions = RS.document_versions(_qf(spark, d), _tf(spark, d))
-    return RS.request_responses(feeds.route_requests(spark, d), versions)
+    return RS.request_responses(feeds.route_requests(spark, d), _qf(spark, d), _tf(spark, d))
 
 
 # ---- changes over time ----------------------------------------------------
