@@ -18,6 +18,7 @@ from .operators import export as X
 from .operators import health as H
 from .operators import queues as Q
 from .operators import records as R
+from .operators import reports as RP
 from .operators import series as S
 from .operators import traffic as T
 from .operators.archive import archive_samples
@@ -359,3 +360,21 @@ def congestion_episodes(spark: SparkSession, d: str) -> DataFrame:
 def inventory_changes(spark: SparkSession, d: str) -> DataFrame:
     """Every field that changed between announcements of a device or interface."""
     return CH.inventory_changes(_qf(spark, d), _tf(spark, d))
+
+
+# ---- reports ----------------------------------------------------------------
+
+
+def capacity_report(spark: SparkSession, d: str) -> DataFrame:
+    """How full each link was in each hour, with drops and queueing."""
+    return RP.capacity_report(_qf(spark, d), _tf(spark, d))
+
+
+def link_availability(spark: SparkSession, d: str) -> DataFrame:
+    """How long each link was up or down on each day, and how often it failed."""
+    return RP.link_availability(_qf(spark, d), _tf(spark, d))
+
+
+def inventory_reconciliation(spark: SparkSession, d: str) -> DataFrame:
+    """Interfaces on which device lists, announcements and samples disagree."""
+    return RP.inventory_reconciliation(_qf(spark, d), _tf(spark, d))

@@ -90,7 +90,10 @@ def dashboard_documents(
         _doc("devices", devices.agg(F.sort_array(F.collect_list("device")).alias("l")), _null(), _null(), F.struct(F.col("l").alias("devices"))),
         _doc(
             "device/interfaces",
-            device_ports.groupBy("device").agg(F.sort_array(F.collect_list(F.struct("pos", "interface"))).alias("l")),
+            # A device without ports answers with an empty list.
+            devices.join(device_ports, "device", "left").groupBy("device").agg(
+                F.sort_array(F.collect_list(F.when(F.col("pos").isNotNull(), F.struct("pos", "interface")))).alias("l")
+            ),
             d,
             _null(),
             F.struct(F.transform("l", lambda x: x["interface"]).alias("interfaces")),

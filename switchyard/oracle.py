@@ -9,7 +9,7 @@ gathers them by query name.
 
 from __future__ import annotations
 
-from .operators import archive, catalog, health, queues, records, series, traffic
+from .operators import archive, catalog, health, queues, records, reports, series, traffic
 
 ORACLE_SQL: dict[str, str] = {
     "record_kinds": records.RECORD_KINDS_SQL,
@@ -54,5 +54,8 @@ ORACLE_SQL: dict[str, str] = {
     "sliding_depth_sum": series.SLIDING_DEPTH_SUM_SQL,
     "interface_health": health.INTERFACE_HEALTH_SQL,
     "device_rollup": health.DEVICE_ROLLUP_SQL,
+    "capacity_report": reports.CAPACITY_REPORT_SQL,
+    "link_availability": reports.LINK_AVAILABILITY_SQL,
+    "inventory_reconciliation": reports.INVENTORY_RECONCILIATION_SQL,
     "sample_archive": archive.SAMPLE_ARCHIVE_SQL,
 }
