@@ -17,7 +17,7 @@ import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 
-BLOCK_BYTES = 4_000_000
+BLOCK_BYTES = 2_000_000
 BLOCK_TEXTS = 1 << 16
 HASH_BYTES = 1 << 17  # bytes hashed at a time, small enough for the processor's cache
 BASE = 0x9E3779B97F4A7C15  # odd, so it has an inverse modulo 2**64
