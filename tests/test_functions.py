@@ -44,3 +44,12 @@ def test_interval_micros():
     assert interval_micros("5 seconds") == 5_000_000
     assert interval_micros("1 day") == 86_400_000_000
     assert interval_micros("5 minutes") == 300_000_000
+
+
+def test_top_labels(spark):
+    from switchyard.operators.queues import top_labels
+
+    delays = [20.0, 9.6, 0.0008, 1.5e7, 0.0, None]
+    history = spark.createDataFrame([(i, f"d:{i}", x) for i, x in enumerate(delays)], "entry_order int, interface string, latency_us double")
+    got = [r.label for r in top_labels(history).orderBy("entry_order").collect()]
+    assert got == ["d:0: 20.0", "d:1: 9.6", "d:2: 8.0E-4", "d:3: 1.5E7", "d:4: 0.0", "d:5: null"]
