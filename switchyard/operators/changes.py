@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ..functions.scalar import micros_to_ts
-from ..plans.ordered import DEFAULT_SPAN, asof_latest, bucket_column
+from ..plans.ordered import DEFAULT_SPAN, asof_latest, bucket_column, with_switch
 from ..schema import DEVICE, INTERFACE, INTERFACE_KIND, SYSTEM
 from .catalog import latest_interface_entries
 from .records import ENTRY, interface_announcements, is_device_announcement
@@ -43,8 +43,8 @@ def congestion_episodes(q: DataFrame, announcements: DataFrame, span: int = DEFA
         "interface", "timestamp", "seq", "pos", "queue_depth", bucket_column("timestamp", span).alias("_b"),
         F.when(opens & ~closes, 1).when(closes & ~opens, 0).alias("_set"), (opens & closes).cast("int").alias("_toggle"),
     )
-    order = [F.col(c) for c in ("timestamp", "seq", "pos")]
-    s = _with_state(s, order)
+    order = ("timestamp", "seq", "pos")
+    s = with_switch(s, "interface", order)
     # An episode is numbered by how many have begun up to it, within the range and before.
     s = s.withColumn("_begins", ((F.col("_open") == 1) & (F.col("_was_open") == 0)).cast("int"))
     inside = Window.partitionBy("interface", "_b").orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
@@ -69,32 +69,6 @@ def congestion_episodes(q: DataFrame, announcements: DataFrame, span: int = DEFA
     )
 
 
-def _with_state(s: DataFrame, order: list[Column]) -> DataFrame:
-    """Adds ``_open`` and ``_was_open``: whether an episode is open after and before each row.
-
-    A range of rows maps the state before it to one after it: the last value set in it,
-    turned around by the toggles since. Ranges are composed in order.
-    """
-    inside = Window.partitionBy("interface", "_b").orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
-    s = s.withColumn("_toggles", F.sum("_toggle").over(inside))
-    mark = F.when(F.col("_set").isNotNull(), (F.col("_set") + F.col("_toggles")) % 2)
-    s = s.withColumn("_mark", F.last(mark, ignorenulls=True).over(inside))
-    ranges = s.groupBy("interface", "_b").agg(
-        F.max_by(F.struct("_mark", "_toggles"), F.struct("timestamp", "seq", "pos")).alias("_end")
-    ).select("interface", "_b", "_end.*")
-    # A range without a fixed state only turns around what it is given.
-    before = Window.partitionBy("interface").orderBy("_b").rowsBetween(Window.unboundedPreceding, 0)
-    ranges = ranges.withColumn("_sum", F.sum("_toggles").over(before))
-    fixed = F.when(F.col("_mark").isNotNull(), (F.col("_mark") + F.col("_toggles") + F.col("_sum")) % 2)
-    after = (F.coalesce(F.last(fixed, ignorenulls=True).over(before), F.lit(0)) + F.col("_sum")) % 2
-    ranges = ranges.withColumn("_after", after)
-    carried = ranges.select("interface", "_b", F.coalesce(F.lag("_after").over(Window.partitionBy("interface").orderBy("_b")), F.lit(0)).alias("_carried"))
-    s = s.join(carried, ["interface", "_b"])
-    s = s.withColumn("_open", ((F.coalesce("_mark", "_carried") + F.col("_toggles")) % 2).cast("int"))
-    previous = F.lag("_open").over(Window.partitionBy("interface", "_b").orderBy(*order))
-    return s.withColumn("_was_open", F.coalesce(previous, F.col("_carried")).cast("int"))
-
-
 def _fields(schema: T.StructType, skip: tuple[str, ...], path: str = "") -> dict[str, T.DataType]:
     """Dotted paths of all single fields and lists inside a message, with their types."""
     found = {}

@@ -124,6 +124,33 @@ def running_total(
     return joined.drop(*drop)
 
 
+def with_switch(df: DataFrame, key: str, order: Sequence[str]) -> DataFrame:
+    """Adds ``_open`` and ``_was_open``: the state (1 or 0) of each key's switch after and before each row.
+
+    A row sets the switch to ``_set`` unless that is null, or turns it around if ``_toggle``
+    is 1. It is 0 at first. ``_b`` numbers the ranges in which ``order`` is worked through.
+
+    A range of rows maps the state before it to one after it: the last value set in it,
+    turned around by the toggles since. Ranges are composed in order.
+    """
+    inside = Window.partitionBy(key, "_b").orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
+    s = df.withColumn("_toggles", F.sum("_toggle").over(inside))
+    mark = F.when(F.col("_set").isNotNull(), (F.col("_set") + F.col("_toggles")) % 2)
+    s = s.withColumn("_mark", F.last(mark, ignorenulls=True).over(inside))
+    ranges = s.groupBy(key, "_b").agg(F.max_by(F.struct("_mark", "_toggles"), F.struct(*order)).alias("_end")).select(key, "_b", "_end.*")
+    # A range without a fixed state only turns around what it is given.
+    before = Window.partitionBy(key).orderBy("_b").rowsBetween(Window.unboundedPreceding, 0)
+    ranges = ranges.withColumn("_sum", F.sum("_toggles").over(before))
+    fixed = F.when(F.col("_mark").isNotNull(), (F.col("_mark") + F.col("_toggles") + F.col("_sum")) % 2)
+    after = (F.coalesce(F.last(fixed, ignorenulls=True).over(before), F.lit(0)) + F.col("_sum")) % 2
+    ranges = ranges.withColumn("_after", after)
+    carried = ranges.select(key, "_b", F.coalesce(F.lag("_after").over(Window.partitionBy(key).orderBy("_b")), F.lit(0)).alias("_carried"))
+    s = s.join(carried, [key, "_b"])
+    s = s.withColumn("_open", ((F.coalesce("_mark", "_carried") + F.col("_toggles")) % 2).cast("int"))
+    previous = F.lag("_open").over(Window.partitionBy(key, "_b").orderBy(*order))
+    return s.withColumn("_was_open", F.coalesce(previous, F.col("_carried")).cast("int"))
+
+
 def last_n(
     df: DataFrame,
     key: str,

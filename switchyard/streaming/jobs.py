@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from .. import schema as SC
+from ..operators import alerts as A
 from ..operators import catalog as C
 from ..operators import queues as Q
 from ..operators import records as R
@@ -156,6 +157,19 @@ def read_latency(spark: SparkSession, out: str) -> DataFrame:
     return sinks.read_latest(spark, f"{out}/latency", ["seq", "pos"])
 
 
+def start_latency_alerts(records: DataFrame, out: str, checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
+    """Alerts on queueing delay, each appended once; ``records`` arrive in the order of ``seq``."""
+    return _writer(A.delay_rows(records), "alerts", checkpoint, _trigger(trigger, "1 second")).foreachBatch(
+        lambda rows, batch_id: ST.append_alerts(rows, f"{out}/alerts", batch_id)
+    ).start()
+
+
+def read_alerts(spark: SparkSession, out: str) -> DataFrame:
+    """All alerts raised and cleared so far."""
+    through = PartTable(spark, f"{out}/alerts_state").batch()
+    return spark.read.parquet(f"{out}/alerts").where(F.col("batch_id") <= through).drop("batch_id")
+
+
 def start_stream_queue_series(records: DataFrame, out: str, checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
     """Last 300 depths, delays and running averages per interface, upserted every trigger."""
     return _writer(queue_state_rows(records), "queue_series", checkpoint, _trigger(trigger, "1 second")).foreachBatch(
@@ -363,6 +377,13 @@ def stream_latency(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_latency(spark, out)
 
 
+def latency_alerts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every alert that the queue feed raises and clears."""
+    out, ck = _replay(spark, "latency_alerts")
+    await_all([start_latency_alerts(feed_stream(spark, table_glob(tables_dir, "queue_feed")), out, ck, ONCE)])
+    return read_alerts(spark, out)
+
+
 def stream_queue_series(spark: SparkSession, tables_dir: str) -> DataFrame:
     out, ck = _replay(spark, "stream_queue_series")
     await_all([start_stream_queue_series(feed_stream(spark, table_glob(tables_dir, "queue_feed")), out, ck, ONCE)])

@@ -15,6 +15,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ..operators import alerts as A
 from ..operators import queues as Q
 from ..operators import series as SR
 from ..plans.ordered import last_n
@@ -73,6 +74,21 @@ def append_latency(rows: DataFrame, path: str, batch_id: int) -> None:
     sinks.write_batch(priced, path, batch_id)
 
 
+def append_alerts(rows: DataFrame, path: str, batch_id: int) -> None:
+    """The alerts that the batch raises and clears; a table beside them keeps where each interface stands.
+
+    Alerts count once that table includes their batch, so a batch that stopped halfway leaves none.
+    """
+    rows = rows.persist()
+    states, parts = _table(rows, f"{path}_state"), parts_of(rows, INTERFACE)
+    before = states.read(states.before(batch_id), parts)
+    steps = A.alert_steps(rows, rows.sparkSession.createDataFrame([], A.STATE) if before is None else before).persist()
+    sinks.write_batch(A.alerts(steps), path, batch_id)
+    states.replace(A.last_states(steps), parts, batch_id, INTERFACE)
+    steps.unpersist()
+    rows.unpersist()
+
+
 def update_queue_series(rows: DataFrame, path: str, batch_id: int, n: int = SR.DEFAULT_N) -> None:
     """The last n depths, delays and running averages per interface."""
     parts, samples = parts_of(rows, INTERFACE), _samples(rows)
