@@ -9,6 +9,8 @@ folder and return what they wrote, read back from storage.
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -22,7 +24,7 @@ from .operators import reports as RP
 from .operators import series as S
 from .operators import traffic as T
 from .operators.archive import archive_samples
-from .session import run_folder
+from .session import checkpoint_root, run_folder
 from .sources import feeds
 
 
@@ -271,7 +273,6 @@ def dashboard_documents(spark: SparkSession, d: str) -> DataFrame:
     q_all = R.queue_samples(qf, dedupe=False)
     q = R.queue_samples(qf)
     v = R.speed_versions(qf)
-    t_all = R.traffic_samples(tf, dedupe=False)
     devices = C.device_catalog(qf, tf)
     return X.dashboard_documents(
         devices=devices.select("device"),
@@ -285,13 +286,7 @@ def dashboard_documents(spark: SparkSession, d: str) -> DataFrame:
         labels=Q.top_labels(Q.top_history(q_all, v)),
         snapshot=T.traffic_snapshot(T.traffic_window_sums(R.traffic_samples(tf))),
         totals=T.error_totals(R.error_samples(tf)),
-        traffic_charts={
-            "graphpktdrop": S.drop_series(t_all),
-            "graphpps": S.pps_series(t_all),
-            "graphbps": S.bps_series(t_all),
-            "graphpckts": S.packet_series(t_all),
-            "graphrxcrcerror": S.crc_series(t_all),
-        },
+        traffic_charts=S.traffic_series(R.traffic_samples(tf, dedupe=False)),
     )
 
 
@@ -303,9 +298,12 @@ def dashboard_export(spark: SparkSession, d: str) -> DataFrame:
 
 
 def sample_archive(spark: SparkSession, d: str) -> DataFrame:
-    """Archives both feeds' sample entries by day and returns entry counts per day and feed."""
-    path = run_folder(spark, "sample_archive")
-    return archive_samples(_qf(spark, d), _tf(spark, d), path)
+    """Archives both feeds' sample entries by day and returns entry counts per day and feed.
+
+    Each folder of tables has one lasting archive, in which a later run replaces the days it writes.
+    """
+    source = hashlib.sha256(d.rstrip("/").encode()).hexdigest()[:16]
+    return archive_samples(_qf(spark, d), _tf(spark, d), f"{checkpoint_root(spark)}/sample_archive/{source}")
 
 
 # ---- capture files -------------------------------------------------------

@@ -12,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ..functions.scalar import micros_to_ts
 from .records import sample_entries
 
 
@@ -45,9 +46,10 @@ def archive_samples(queue: DataFrame, traffic: DataFrame, path: str) -> DataFram
     """Writes the archive under ``path`` and returns the summary of the days it wrote."""
     rows = archive_rows(queue, traffic)
     write_archive(rows, path)
-    spark = queue.sparkSession
-    written = spark.read.parquet(path)
-    return archive_summary(written)
+    times = queue.select("timestamp").union(traffic.select("timestamp")).where("timestamp is not null")
+    days = times.select(F.to_date(micros_to_ts("timestamp")).alias("day")).distinct()
+    written = queue.sparkSession.read.schema(rows.schema).parquet(path)
+    return archive_summary(written).join(days, "day", "left_semi")
 
 
 # ---- reference SQL (DuckDB) ------------------------------------------------

@@ -53,16 +53,30 @@ def _doc(route: str, df: DataFrame, device: Column, interface: Column, doc: Colu
 def _null() -> Column:
     return F.lit(None).cast("string")
 
-# Route -> (key of the transmit value, key of the receive value, snapshot
-# column pair, series column pair in the matching chart table).
+# Route -> (key of the transmit value, key of the receive value, their columns
+# in the snapshot, their columns in the chart table).
 _TRAFFIC_ROUTES = {
-    "pktdrop": ("interfaceTxDrpPckt", "interfaceRxDrpPckt", ("tx_drops", "rx_drops")),
-    "pps": ("interfaceTxPps", "interfaceRxPps", ("tx_pps", "rx_pps")),
-    "bps": ("interfaceTxBps", "interfaceRxBps", ("tx_bps", "rx_bps")),
-    "pckts": ("interfaceTxPckts", "interfaceRxPckts", ("tx_packets", "rx_packets")),
+    "pktdrop": ("interfaceTxDrpPckt", "interfaceRxDrpPckt", ("tx_drops", "rx_drops"), ("tx_drops", "rx_drops")),
+    "pps": ("interfaceTxPps", "interfaceRxPps", ("tx_pps", "rx_pps"), ("tx_pps", "rx_pps")),
+    "bps": ("interfaceTxBps", "interfaceRxBps", ("tx_bps", "rx_bps"), ("tx_bps", "rx_bps")),
+    "pckts": ("interfaceTxPckts", "interfaceRxPckts", ("tx_packets", "rx_packets"), ("tx_pkts", "rx_pkts")),
 }
 
 
+def _traffic_docs(df: DataFrame, routes: dict[str, dict[str, str]]) -> DataFrame:
+    """The documents of several traffic routes in one pass over ``df``: route -> (key in the document -> column)."""
+    i = F.col("interface")
+    docs = [
+        F.struct(
+            F.lit(f"interface/stats/traffic/{route}").alias("route"),
+            F.to_json(F.struct(*[_one_entry_map(i, F.col(column)).alias(key) for key, column in keys.items()])).alias("json"),
+        )
+        for route, keys in routes.items()
+    ]
+    rows = df.select("interface", F.explode(F.array(*docs)).alias("d"))
+    return rows.select("d.route", F.substring_index(i, ":", 1).alias("device"), "interface", "d.json")
+
+
 def dashboard_documents(
     devices: DataFrame,
     device_docs: DataFrame,
@@ -75,12 +89,11 @@ def dashboard_documents(
     labels: DataFrame,
     snapshot: DataFrame,
     totals: DataFrame,
-    traffic_charts: dict[str, DataFrame],
+    traffic_charts: DataFrame,
 ) -> DataFrame:
     """All read-route documents, one row per route and key: ``route, device, interface, json``.
 
-    ``traffic_charts`` maps ``graphpktdrop``, ``graphpps``, ``graphbps``,
-    ``graphpckts`` and ``graphrxcrcerror`` to the matching series tables.
+    ``traffic_charts`` has the nine series of ``traffic_series``. Each table is read once for all its routes.
     """
     i = F.col("interface")
     d = F.col("device")
@@ -115,58 +128,17 @@ def dashboard_documents(
             F.struct(F.transform("l", lambda x: x["label"]).alias("topInterfaces")),
         ),
     ]
-    for route, (tx_key, rx_key, (tx_col, rx_col)) in _TRAFFIC_ROUTES.items():
-        parts.append(
-            _doc(
-                f"interface/stats/traffic/{route}",
-                snapshot,
-                F.substring_index(i, ":", 1),
-                i,
-                F.struct(_one_entry_map(i, F.col(tx_col)).alias(tx_key), _one_entry_map(i, F.col(rx_col)).alias(rx_key)),
-            )
-        )
-        chart = traffic_charts[f"graph{route}"]
-        parts.append(
-            _doc(
-                f"interface/stats/traffic/graph{route}",
-                chart,
-                F.substring_index(i, ":", 1),
-                i,
-                F.struct(_one_entry_map(i, F.col("tx")).alias(tx_key), _one_entry_map(i, F.col("rx")).alias(rx_key)),
-            )
-        )
+    now, charts = {"rxcrcerror": {"interfaceRxCrcErr": "rx_crc_errors"}}, {"graphrxcrcerror": {"interfaceRxCrcErr": "rx_crc"}}
+    for route, (tx_key, rx_key, current, series) in _TRAFFIC_ROUTES.items():
+        now[route] = dict(zip((tx_key, rx_key), current))
+        charts[f"graph{route}"] = dict(zip((tx_key, rx_key), series))
     parts += [
-        _doc(
-            "interface/stats/traffic/totalpktdrop",
-            totals,
-            F.substring_index(i, ":", 1),
-            i,
-            F.struct(
-                _one_entry_map(i, F.col("total_tx_drops")).alias("interfaceTxTotalDrpPckt"),
-                _one_entry_map(i, F.col("total_rx_drops")).alias("interfaceRxTotalDrpPckt"),
-            ),
-        ),
-        _doc(
-            "interface/stats/traffic/rxcrcerror",
-            snapshot,
-            F.substring_index(i, ":", 1),
-            i,
-            F.struct(_one_entry_map(i, F.col("rx_crc_errors")).alias("interfaceRxCrcErr")),
-        ),
-        _doc(
-            "interface/stats/traffic/graphrxcrcerror",
-            traffic_charts["graphrxcrcerror"],
-            F.substring_index(i, ":", 1),
-            i,
-            F.struct(_one_entry_map(i, F.col("rx")).alias("interfaceRxCrcErr")),
-        ),
-        _doc(
-            "interface/stats/traffic/rxtotalcrcerror",
-            totals,
-            F.substring_index(i, ":", 1),
-            i,
-            F.struct(_one_entry_map(i, F.col("total_rx_crc_errors")).alias("interfaceRxTotalCrcErr")),
-        ),
+        _traffic_docs(snapshot, now),
+        _traffic_docs(traffic_charts, charts),
+        _traffic_docs(totals, {
+            "totalpktdrop": {"interfaceTxTotalDrpPckt": "total_tx_drops", "interfaceRxTotalDrpPckt": "total_rx_drops"},
+            "rxtotalcrcerror": {"interfaceRxTotalCrcErr": "total_rx_crc_errors"},
+        }),
     ]
     out = parts[0]
     for p in parts[1:]:
