@@ -4,22 +4,12 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, functions as F
 
-from switchyard.session import run_folder
+from switchyard.session import saved
 
 
 FEW_EDGES = 200_000  # up to here one task joins them faster than they can be exchanged
 
 
-def saved(df: DataFrame, name: str) -> DataFrame:
-    """``df`` written as Parquet in the session's shared checkpoint folder and read again.
-
-    This cuts the lineage: a lost executor costs the tasks it ran, not the whole job.
-    """
-    path = run_folder(df.sparkSession, name)
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
-
-
 def small_or_shuffled(df: DataFrame, most: int = 1_000_000) -> DataFrame:
     """``df`` as a broadcast join side if it has at most ``most`` (narrow) rows; else Spark shuffles it."""
     return F.broadcast(df) if df.limit(most + 1).count() <= most else df
