@@ -30,17 +30,29 @@ def delay_rows(records: DataFrame) -> DataFrame:
     )
 
 
+def new_rows(rows: DataFrame, states: DataFrame) -> DataFrame:
+    """``delay_rows`` after each interface's last record in ``states``, each once.
+
+    Others are copies, or came too late to change alerts already given.
+    """
+    through = states.select("interface", F.col("seq").alias("_through"))
+    rows = rows.join(through, "interface", "left").where("_through is null or seq > _through").drop("_through")
+    return rows.dropDuplicates(["seq", "pos"])
+
+
 def alert_steps(rows: DataFrame, states: DataFrame, span: int = DEFAULT_SPAN) -> DataFrame:
+    """``steps_of_new`` for any ``delay_rows``."""
+    return steps_of_new(new_rows(rows, states), states, span)
+
+
+def steps_of_new(rows: DataFrame, states: DataFrame, span: int = DEFAULT_SPAN) -> DataFrame:
     """Each sample with the state of its interface's alert before and after it, and each announcement.
 
-    ``rows`` are ``delay_rows`` and ``states`` is as ``STATE``. Rows up to an interface's
-    last record are left out: they are copies, or came too late to change alerts
-    already given. A sample is judged by what was announced before it. One that meets
+    ``rows`` are ``new_rows`` and ``states`` is as ``STATE``; ``rows`` are used several times,
+    so they should be persisted. An interface's rows are worked through in ranges of ``span``
+    of ``seq``. A sample is judged by what was announced before it. One that meets
     both thresholds, because they overlap, clears an open alert or else raises one.
     """
-    through = states.select("interface", F.col("seq").alias("_through"))
-    rows = rows.join(through, "interface", "left").where("_through is null or seq > _through").drop("_through")
-    rows = rows.dropDuplicates(["seq", "pos"])
     limits = F.struct("speed", "high", "low").alias("limits")
     announced = rows.where("not is_sample").select("interface", "seq", "pos", limits).unionByName(states.select("interface", "seq", "pos", limits))
     samples = rows.where("is_sample").select("interface", "seq", "pos", "received_at", "is_sample", "queue_depth")

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from ..operators import alerts as A
 from ..operators import queues as Q
 from ..operators import series as SR
-from ..plans.ordered import last_n
+from ..plans.ordered import DEFAULT_SPAN, last_n
 from ..schema import TRAFFIC_METRICS, TRAFFIC_SUM_NAMES
 from . import sinks
 from .tables import PartTable, by_hash, parts_of
@@ -28,6 +28,7 @@ SUMMARY_COLUMNS = [
     "current_latency_us", "max_latency_us", "min_latency_us", "avg_latency_us",
 ]
 INTERFACE = by_hash("interface")
+ALERT_RANGES = 64  # of a batch's records, so that a busy interface is shared out but few states are carried on
 
 
 def _samples(rows: DataFrame) -> DataFrame:
@@ -82,10 +83,15 @@ def append_alerts(rows: DataFrame, path: str, batch_id: int) -> None:
     rows = rows.persist()
     states, parts = _table(rows, f"{path}_state"), parts_of(rows, INTERFACE)
     before = states.read(states.before(batch_id), parts)
-    steps = A.alert_steps(rows, rows.sparkSession.createDataFrame([], A.STATE) if before is None else before).persist()
+    before = rows.sparkSession.createDataFrame([], A.STATE) if before is None else before
+    new = A.new_rows(rows, before).persist()
+    low, high = new.agg(F.min("seq"), F.max("seq")).first()
+    span = max(DEFAULT_SPAN, ((high or 0) - (low or 0)) // ALERT_RANGES)
+    steps = A.steps_of_new(new, before, span).persist()
     sinks.write_batch(A.alerts(steps), path, batch_id)
     states.replace(A.last_states(steps), parts, batch_id, INTERFACE)
     steps.unpersist()
+    new.unpersist()
     rows.unpersist()
 
 
