@@ -25,7 +25,7 @@ from switchyard.llm.words import Texts, distinct, hash_spans
 ORDER = 5
 BITS = 12  # of a character's hash; five of them fit one 64-bit number
 SENT = 2_000_000  # most log probabilities sent to all tasks
-BLOCK = 2_000_000  # bytes of text whose distinct words are scored together
+BLOCK = 1_000_000  # bytes of text whose distinct words are scored together
 
 
 @dataclass

@@ -4,7 +4,7 @@ A word is a run of characters other than space, tab, newline, vertical tab,
 form feed and carriage return. All of these are single bytes in UTF-8, so
 words are found on the raw bytes of an Arrow string column without making a
 Python string for each. Every function works on whole texts; memory follows
-the batch, which ``text_blocks`` cuts into blocks of a few megabytes.
+the batch, which ``text_blocks`` cuts into blocks of about a megabyte.
 """
 
 from __future__ import annotations
@@ -17,7 +17,7 @@ import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 
-BLOCK_BYTES = 2_000_000
+BLOCK_BYTES = 1_000_000
 BLOCK_TEXTS = 1 << 16
 HASH_BYTES = 1 << 17  # bytes hashed at a time, small enough for the processor's cache
 BASE = 0x9E3779B97F4A7C15  # odd, so it has an inverse modulo 2**64
