@@ -89,7 +89,7 @@ def quality_scores(docs: DataFrame, labels: DataFrame) -> DataFrame:
         mean, scale = [round(v, 9) for v in spread[::2]], [round(v, 9) + 1e-3 for v in spread[1::2]]
         scaled = known.select("doc_id", "good", *(((F.col(m) - a) / b).alias(m) for m, a, b in zip(MEASURES, mean, scale)))
         weights = [w / b for w, b in zip(learn(scaled, n_good, n - n_good), scale)]
-        limit = _between(known.select(_total(weights).alias("total")), 1 - n_good / n)
+        limit = _between(known.select(_total(weights).alias("total")), n - n_good, n)
     total = _total(weights) - limit + math.log(THRESHOLD / (1 - THRESHOLD))
     score = 1 / (1 + F.exp(-total))
     return measured.select("doc_id", score.alias("score")).withColumn("predicted", (F.col("score") >= THRESHOLD).cast("int"))
@@ -99,8 +99,8 @@ def _total(weights: list[float]) -> Column:
     return sum((F.col(m) * w for m, w in zip(MEASURES, weights)), F.lit(0.0))
 
 
-def _between(totals: DataFrame, share: float) -> float:
-    """A value with ``share`` of all ``totals`` up to it and the others above, to one row in 100,000."""
-    below = totals.agg(F.percentile_approx("total", share, 100_000)).first()[0]
+def _between(totals: DataFrame, lower: int, n: int) -> float:
+    """A value with ``lower`` of all ``n`` totals up to it and the others above, to one row in 100,000."""
+    below = totals.agg(F.percentile_approx("total", (lower - 0.5) / n, 100_000)).first()[0]
     above = totals.where(F.col("total") > below).agg(F.min("total")).first()[0]
-    return below if above is None else below + (1 - share) * (above - below)
+    return below if above is None else below + (1 - lower / n) * (above - below)
