@@ -126,18 +126,21 @@ class Models:
 
     def log_probability(self, asked: DataFrame) -> DataFrame:
         """(language, gram, logp) for distinct rows (language, gram): of the last character, given those before it."""
-        asked, found = saved(asked, "grams"), None
+        # Each n-gram and its endings are looked up once, all lengths together.
+        ends = F.explode(F.array(*(F.struct(F.lit(k).alias("k"), _last(k).alias("gram")) for k in range(1, ORDER + 1)))).alias("end")
+        rows = asked.select("language", ends).select("end.k", "language", "end.gram").distinct()
+        rows = rows.join(self.grams, ["k", "language", "gram"], "left").withColumn("context", F.shiftright("gram", BITS))
+        rows = rows.join(self.contexts, ["k", "language", "context"], "left")
+        own = F.coalesce(F.col("n") - F.col("taken"), F.lit(0.0)) / F.col("total")
+        rows = saved(rows.select("k", "language", "gram", own.alias("own"), "left"), "grams")
+        found = None
         for k in range(1, ORDER + 1):
-            rows = asked.select("language", _last(k).alias("gram")).distinct()
-            rows = rows.withColumn("context", F.shiftright("gram", BITS))
+            longer = rows.where(F.col("k") == k).drop("k")
             if found is None:
-                rows = rows.withColumn("p", F.lit(1.0 / (1 << BITS)))
+                longer = longer.withColumn("p", F.lit(1.0 / (1 << BITS)))
             else:
-                rows = rows.withColumn("end", _last(k - 1)).join(found.withColumnRenamed("gram", "end"), ["language", "end"])
-            rows = rows.join(self.grams.where(F.col("k") == k).drop("k"), ["language", "gram"], "left")
-            rows = rows.join(self.contexts.where(F.col("k") == k).drop("k"), ["language", "context"], "left")
-            own = F.coalesce(F.col("n") - F.col("taken"), F.lit(0.0)) / F.col("total")
-            found = rows.select("language", "gram", F.coalesce(own + F.col("left") * F.col("p"), F.col("p")).alias("p"))
+                longer = longer.withColumn("end", _last(k - 1)).join(found.withColumnRenamed("gram", "end"), ["language", "end"])
+            found = longer.select("language", "gram", F.coalesce(F.col("own") + F.col("left") * F.col("p"), F.col("p")).alias("p"))
         return found.select("language", "gram", F.log("p").alias("logp"))
 
     def frequent(self, names: list[str] | None = None) -> dict[str, Frequent]:
@@ -155,6 +158,7 @@ class Models:
         found = self.log_probability(asked).toArrow()
         language = found.column("language").combine_chunks().dictionary_encode()
         gram, logp = found.column("gram").to_numpy().view(np.uint64), found.column("logp").to_numpy()
+        del found
         order = np.lexsort((gram, language.indices.to_numpy()))
         ends = np.cumsum(np.bincount(language.indices.to_numpy(), minlength=len(language.dictionary)))[:-1]
         parts = dict(zip(language.dictionary.to_pylist(), np.split(order, ends)))
@@ -174,7 +178,7 @@ class Models:
             return scored.drop("rare", "row")
         asked = rare.select(key).distinct()
         logp = self.log_probability(asked.select(_each(names), "gram") if names else asked)
-        logp = logp.groupBy(key).agg(F.array_sort(F.collect_list(F.struct("language", "logp"))).alias("found"))
+        logp = saved(logp.groupBy(key).agg(F.array_sort(F.collect_list(F.struct("language", "logp"))).alias("found")), "grams")
         sums = F.array(*(F.sum(F.col("n") * F.col("found")[i]["logp"]) for i in range(len(names or [""]))))
         more = rare.join(logp, key).groupBy("row").agg(sums.alias("more"))
         both = F.when(F.col("more").isNull(), F.col("logp")).otherwise(F.zip_with("logp", "more", lambda a, b: a + b))
