@@ -322,6 +322,11 @@ def capture_listing_stream(spark: SparkSession, folder: str, max_files_per_trigg
     return r.load(folder).withColumnRenamed("modificationTime", "modification_time")
 
 
+# Bytes of captures handed to a Python worker at once (or one longer file). Each core of an
+# executor has a worker that holds a few such batches.
+CAPTURE_BATCH_BYTES = 8 << 20
+
+
 def start_capture_ingest(listing: DataFrame, out: str, checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
     """Decodes capture files as they arrive; appends frames and decoded records per micro-batch."""
     frames = CAP.decode_frames(listing)
@@ -332,7 +337,15 @@ def start_capture_ingest(listing: DataFrame, out: str, checkpoint: str, trigger:
         sinks.write_batch(CAP.records_table(df), f"{out}/records", batch_id)
         df.unpersist()
 
-    return _writer(frames, "capture", checkpoint, _trigger(trigger, "10 seconds"), "append").foreachBatch(write).start()
+    writer = _writer(frames, "capture", checkpoint, _trigger(trigger, "10 seconds"), "append").foreachBatch(write)
+    # A query keeps the settings that its session has when it starts.
+    conf, name = listing.sparkSession.conf, "spark.sql.execution.arrow.maxBytesPerBatch"
+    before = conf.get(name)
+    conf.set(name, str(CAPTURE_BATCH_BYTES))
+    try:
+        return writer.start()
+    finally:
+        conf.set(name, before)
 
 
 # ---- whole-table replays -----------------------------------------------------
