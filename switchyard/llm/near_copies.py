@@ -55,20 +55,33 @@ def shingle_counts(docs: DataFrame, width: int, lower: bool = True) -> DataFrame
 
 
 def _met_in_block(key: np.ndarray, doc: np.ndarray) -> pa.RecordBatch:
-    """One row per key, with the smallest text that has it, and one per text that met a smaller one.
+    """One row per key and one per text that met a smaller one in this block, directly or through others.
 
-    A key that many texts share so leaves a block once. Rows of the second kind
-    name their ``hub`` and need no key; a hash of the text spreads them over tasks.
+    A key that many texts share so leaves a block once, and stands for the smallest
+    text that its own ones are joined to. Rows of the second kind name that text as
+    their ``hub`` and need no key; a hash of the text spreads them over tasks.
     """
-    order = np.lexsort((doc, key))
+    ids, doc = np.unique(doc, return_inverse=True)
+    order = np.argsort(key, kind="stable")
     key, doc = key[order], doc[order]
     new = np.ones(len(key), bool)
     new[1:] = key[1:] != key[:-1]
-    least = doc[np.flatnonzero(new)[np.cumsum(new) - 1]]
-    met = np.unique(np.stack([doc, least], axis=1)[doc != least], axis=0)
-    keys = np.concatenate([key[new], mix(met[:, 0].astype(np.uint64))]).view(np.int64)
-    hub = pa.concat_arrays([pa.nulls(int(new.sum()), pa.int64()), pa.array(met[:, 1], pa.int64())])
-    return pa.record_batch([pa.array(keys), pa.array(np.concatenate([doc[new], met[:, 0]])), hub], ["key", "doc_id", "hub"])
+    shared = ~new
+    shared[:-1] |= ~new[1:]
+    met, begin = doc[shared], np.flatnonzero(new[shared])
+    number = np.cumsum(new[shared]) - 1
+    root = np.arange(len(ids))
+    while len(met):
+        lower = root.copy()
+        np.minimum.at(lower, met, np.minimum.reduceat(root[met], begin)[number])
+        lower = lower[lower]
+        if np.array_equal(lower, root):
+            break
+        root = lower
+    joined = np.flatnonzero(root != np.arange(len(ids)))
+    keys = np.concatenate([key[new], mix(ids[joined].astype(np.uint64))]).view(np.int64)
+    hub = pa.concat_arrays([pa.nulls(int(new.sum()), pa.int64()), pa.array(ids[root[joined]], pa.int64())])
+    return pa.record_batch([pa.array(keys), pa.array(np.concatenate([ids[root[doc[new]]], ids[joined]])), hub], ["key", "doc_id", "hub"])
 
 
 def _meeting_keys(docs: DataFrame, width: int, percent: int, lower: bool) -> DataFrame:
@@ -196,7 +209,11 @@ def near_copy_groups(docs: DataFrame, width: int = 5, percent: int = 80, lower:
     met = _meeting_keys(docs, width, percent, lower)
     least = F.min(F.when(F.col("hub").isNull(), F.col("doc_id"))).over(Window.partitionBy("key"))
     met = met.withColumn("hub", F.coalesce("hub", least)).where("hub <> doc_id")
-    met = saved(met.select("doc_id", "hub").distinct(), "met")
+    # A text's other hubs are joined to its smallest one instead; many texts have these pairs in common.
+    low = F.min("hub").over(Window.partitionBy("doc_id"))
+    met = met.select("doc_id", "hub").distinct().withColumn("low", low)
+    met = met.select(F.when(F.col("hub") > F.col("low"), F.col("hub")).otherwise(F.col("doc_id")).alias("doc_id"), F.col("low").alias("hub"))
+    met = saved(met.distinct(), "met")
     ends = met.join(firsts, "doc_id").select("hub", F.col("first_id").alias("a"))
     ends = ends.join(firsts.withColumnRenamed("doc_id", "hub"), "hub").select("a", F.col("first_id").alias("b"))
     groups = saved(_comparison_groups(components(ends)), "comparison-groups")
